@@ -84,6 +84,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Data files directly inside ``folder`` (hidden and marker files skipped)."""
     fs, hpath = _jvm_path(spark, folder)
