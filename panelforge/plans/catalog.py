@@ -168,3 +168,69 @@ typed AS (
   FROM current_side s LEFT JOIN indicator_catalog c ON c.file_name = s.file_name
 )
 SELECT * FROM typed WHERE year >= 2000 AND value IS NOT NULL AND NOT isnan(value)"""
+
+
+# ---------------------------------------------------------------- file sources
+
+
+def catalogued_sources(catalog: DataFrame, folder: str) -> list:
+    """One ``Source`` per catalogue row: ``<folder>/<file_name>``, its label and flag.
+
+    The catalogue is a few dozen rows, so it is read to the driver to plan one
+    scan per file.
+    """
+    from panelforge.sources.files import Source
+
+    rows = catalog.select("file_name", "label", "required").orderBy("file_name").collect()
+    return [Source(f"{folder.rstrip('/')}/{r.file_name}", r.label, bool(r.required)) for r in rows]
+
+
+def load_catalogued_sources(spark: SparkSession, catalog: DataFrame, folder: str) -> DataFrame:
+    """Every catalogued file under ``folder``, read one by one and stacked by name."""
+    from panelforge.sources.files import load_sources
+
+    union, _ = load_sources(spark, catalogued_sources(catalog, folder))
+    return union
+
+
+def source_load_report(spark: SparkSession, catalog: DataFrame, folder: str) -> DataFrame:
+    """Load the catalogued files and report, per catalogue row, whether it loaded.
+
+    Fails, naming every file, when a required file is absent.
+    """
+    from panelforge.sources.files import load_sources
+
+    sources = catalogued_sources(catalog, folder)
+    union, absent = load_sources(spark, sources)
+    per_label = (
+        union.groupBy(F.col("indicator").alias("label")).agg(F.count(F.lit(1)).alias("loaded_lines"))
+        if union is not None
+        else spark.createDataFrame([], "label string, loaded_lines bigint")
+    )
+    absent_names = [s.path.rsplit("/", 1)[-1] for s in absent]
+    report = catalog.select("label", "file_name").join(per_label, "label", "left")
+    loaded = ~F.col("file_name").isin(absent_names) if absent_names else F.lit(True)
+    return report.select(
+        "label",
+        "file_name",
+        loaded.alias("loaded"),
+        F.when(loaded, F.coalesce(F.col("loaded_lines"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("lines"),
+    )
+
+
+def read_landing_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each landed CSV file read by its own scan, stacked by column name.
+
+    Files may differ in header (with or without ``indicator``); the result has
+    ``country, date, value, indicator`` as text.
+    """
+    from panelforge.sources.files import read_csv, union_by_name
+
+    frames = [read_csv(spark, p) for p in paths]
+    if not frames:
+        return spark.createDataFrame([], "country string, date string, value string, indicator string")
+    union = union_by_name(frames)
+    for c in ("country", "date", "value", "indicator"):
+        if c not in union.columns:
+            union = union.withColumn(c, F.lit(None).cast("string"))
+    return union.select("country", "date", "value", "indicator")

@@ -84,6 +84,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_data_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """Data files anywhere under ``folder`` (hidden and marker files skipped)."""
+    fs, hpath = _jvm_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath()
+        name = p.getName()
+        if name.startswith(("_", ".")) or not name.endswith(suffix):
+            continue
+        if any(part.startswith(("_", ".")) for part in p.toUri().getPath().split("/")):
+            continue
+        out.append(p.toUri().getPath())
+    return sorted(out)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _jvm_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
@@ -121,12 +140,20 @@ def check_output_path(output: str, inputs: Iterable[str]) -> None:
 # ------------------------------------------------------------ CSV sources
 
 
+GLOB_CHARACTERS = "\\*?[]{}"
+
+
+def literal_path(path: str) -> str:
+    """``path`` with glob characters escaped, so names with brackets read as given."""
+    return "".join("\\" + ch if ch in GLOB_CHARACTERS else ch for ch in path)
+
+
 def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """One CSV file or folder, every column as text, empty fields as null.
 
     ``multi_line`` allows quoted line breaks at the cost of one task per file.
     """
-    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line).csv(literal_path(path))
 
 
 def tag_source(df: DataFrame, label: str, col: str = "indicator") -> DataFrame:
