@@ -46,15 +46,12 @@ def paging(parsed: Column, field: str, type_: str = "double") -> Column:
     return F.try_variant_get(parsed, f"$[0].{field}", type_)
 
 
-def is_json_array(parsed: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False))
-
-
 def envelope_error(parsed: Column) -> Column:
     """``envelope`` for an unusable body, ``truncated`` for a first page of
     several, else null.  An empty element 1 is usable; element 0 without a
     ``pages`` field counts as one page."""
-    usable = parsed.isNotNull() & is_json_array(parsed) & observations(parsed).isNotNull()
+    # "$[1]" is null unless the body is an array whose element 1 is an array.
+    usable = observations(parsed).isNotNull()
     return F.when(~usable, F.lit(ENVELOPE)).when(
         paging(parsed, "pages") > F.lit(1), F.lit(TRUNCATED)
     )

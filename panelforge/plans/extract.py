@@ -138,9 +138,7 @@ def api_to_raw_job(
         if first:
             classified.unpersist()
             raise RuntimeError(f"rejected response {first[0].response_id}: {first[0].reason}")
-    obs = resp.explode_observations(
-        classified.where(F.col("outcome") == F.lit(env.OK)), keep=("batch_id", "indicator_code")
-    )
+    obs = resp.explode_observations(classified, keep=("batch_id", "indicator_code"), only_ok=True)
     obs = label_by_api_code(obs, catalog, label_col="extract_name")
     landed = obs.select(
         "country",
@@ -251,7 +249,7 @@ def response_error_report(spark: SparkSession, root: str) -> DataFrame:
 def truncated_responses(spark: SparkSession, root: str) -> DataFrame:
     """Status-200 responses declaring more pages than were read."""
     classified = resp.classify(PanelTables(spark, root).responses.where(F.col("status") == 200))
-    trunc = classified.where(F.col("outcome") == F.lit(env.TRUNCATED))
+    trunc = resp.keep_where(classified, F.col("outcome") == F.lit(env.TRUNCATED))
     returned = F.size(env.observations(F.col("parsed")))
     total = env.paging(F.col("parsed"), "total", "bigint")
     return trunc.select(

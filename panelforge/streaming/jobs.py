@@ -162,9 +162,7 @@ def start_responses_to_raw(
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = resp.classify(batch).persist()
         try:
-            obs = resp.explode_observations(
-                classified.where(F.col("outcome") == "ok"), keep=("batch_id", "indicator_code")
-            )
+            obs = resp.explode_observations(classified, keep=("batch_id", "indicator_code"), only_ok=True)
             obs = label_by_api_code(obs, catalog, label_col="extract_name").select(
                 "response_id", "batch_id", "indicator", "country", "date", "value"
             )
