@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelforge.operators.labels import tag_indicator
 from panelforge.operators.landings import latest_landing
 from panelforge.operators.side_files import harmonise
-from panelforge.plans.reference_sql import CURRENT_RAW_CTE
+from panelforge.plans.reference_sql import CURRENT_RAW_CTE, missing_sql, value_sql, year_sql
 from panelforge.sources.tables import PanelTables
 
 PANEL_HEADER = ("country", "date", "value")
@@ -234,3 +234,59 @@ def read_landing_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         if c not in union.columns:
             union = union.withColumn(c, F.lit(None).cast("string"))
     return union.select("country", "date", "value", "indicator")
+
+
+# ---------------------------------------------------------------- landing quality
+
+
+def landing_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing of each file: lines kept by the trusted rules, drops by reason,
+    and whether it is the file's current landing.
+
+    A landing that suddenly drops most of its lines (an HTML error page saved
+    as data, a changed date format) shows up here before it replaces a good one.
+    """
+    from panelforge.operators.cleaning import drop_reason
+    from panelforge.operators.landings import latest_landing_times
+
+    raw = PanelTables(spark, root).raw
+    reasons = raw.select("source_file", "landed_at", drop_reason().alias("reason"))
+    per_landing = reasons.groupBy("source_file", "landed_at").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("kept"),
+        F.count(F.when(F.col("reason") == "bad_value", 1)).alias("bad_value"),
+        F.count(F.when(F.col("reason") == "bad_year", 1)).alias("bad_year"),
+        F.count(F.when(F.col("reason") == "before_cutoff", 1)).alias("before_cutoff"),
+    )
+    latest = latest_landing_times(raw).select("source_file", F.col("landed_at").alias("__latest"))
+    joined = per_landing.join(latest, "source_file")
+    return joined.select(
+        "source_file",
+        "landed_at",
+        "lines",
+        "kept",
+        "bad_value",
+        "bad_year",
+        "before_cutoff",
+        (F.col("landed_at") == F.col("__latest")).alias("current"),
+    )
+
+
+LANDING_QUALITY_SQL = f"""
+WITH typed AS (
+  SELECT source_file, landed_at, {year_sql('date')} AS y, {value_sql('value')} AS v FROM raw_observations
+),
+r AS (
+  SELECT source_file, landed_at,
+         CASE WHEN {missing_sql('v')} THEN 'bad_value' WHEN y IS NULL THEN 'bad_year'
+              WHEN y < 2000 THEN 'before_cutoff' END AS reason
+  FROM typed
+),
+latest AS (SELECT source_file, max(landed_at) AS latest FROM raw_observations GROUP BY 1)
+SELECT source_file, landed_at, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS kept,
+       count(*) FILTER (WHERE reason = 'bad_value') AS bad_value,
+       count(*) FILTER (WHERE reason = 'bad_year') AS bad_year,
+       count(*) FILTER (WHERE reason = 'before_cutoff') AS before_cutoff,
+       landed_at = any_value(latest) AS current
+FROM r JOIN latest USING (source_file) GROUP BY source_file, landed_at"""

@@ -220,14 +220,17 @@ def write_raw_datasets(
     out = df
     if keep_dataset_col:
         out = out.withColumn(keep_dataset_col, F.col(dataset_col))
-    (
-        out.repartition(dataset_col)
-        .write.options(**CSV_WRITE_OPTIONS)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(dataset_col)
-        .csv(root)
-    )
+    # Rebalance rather than hash-repartition: a dataset holding a large share
+    # of the rows is split over several tasks (and files) instead of one.
+    with partitioned_write_conf(df.sparkSession):
+        (
+            out.hint("rebalance", dataset_col)
+            .write.options(**CSV_WRITE_OPTIONS)
+            .option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .partitionBy(dataset_col)
+            .csv(root)
+        )
 
 
 def empty_raw_dataset(spark: SparkSession, root: str, dataset: str, columns: Sequence[str], dataset_col: str = "dataset") -> None:

@@ -68,6 +68,7 @@ CASES = {
     "run_duration_stats": (catalog.run_duration_stats, catalog.RUN_DURATION_STATS_SQL),
     "unfinished_run_landings": (catalog.unfinished_run_landings, catalog.UNFINISHED_RUN_LANDINGS_SQL),
     "local_rows_harmonized": (catalog.local_rows_harmonized, catalog.LOCAL_ROWS_HARMONIZED_SQL),
+    "landing_quality": (catalog.landing_quality, catalog.LANDING_QUALITY_SQL),
     "as_of_snapshot": (history.as_of_snapshot, history.AS_OF_SNAPSHOT_SQL),
     "summary_diff_between_times": (history.summary_diff_between_times, history.SUMMARY_DIFF_BETWEEN_TIMES_SQL),
     "stream_landing_counts": (streams.stream_landing_counts, streams.STREAM_LANDING_COUNTS_SQL),
