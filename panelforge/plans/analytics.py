@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import aggregates, quantiles
 from panelforge.operators import series as ops
-from panelforge.operators.countries import match_texts, with_region
+from panelforge.operators.countries import match_texts, regional_totals
 from panelforge.plans.panel import annual_means, trusted_rows
 from panelforge.plans.reference_sql import ANNUAL_CTE, TRUSTED_CTE
 from panelforge.sources.tables import PanelTables
@@ -61,22 +61,22 @@ def indicator_pivot_wide(
 def region_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Mean per indicator, region and year over countries matching the catalogue."""
     t = PanelTables(spark, root)
-    rows = with_region(trusted_rows(t), t.countries)
-    return rows.groupBy("indicator", "region", F.col("date").alias("year")).agg(
-        F.avg("value").alias("avg_value"),
+    totals = regional_totals(trusted_rows(t), t.countries, ["indicator", F.col("date").alias("year")])
+    return totals.groupBy("indicator", "region", "year").agg(
+        (F.sum("sum") / F.sum("n")).alias("avg_value"),
         F.count_distinct("country_code").alias("countries"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("n").cast("bigint").alias("rows"),
     )
 
 
 def summary_cube(spark: SparkSession, root: str) -> DataFrame:
     """Means over the full cube of indicator, region and decade, with subtotals."""
     t = PanelTables(spark, root)
-    rows = with_region(trusted_rows(t), t.countries).withColumn("decade", aggregates.decade_of())
-    cube = rows.cube("indicator", "region", "decade").agg(
+    totals = regional_totals(trusted_rows(t), t.countries, ["indicator", aggregates.decade_of().alias("decade")])
+    cube = totals.cube("indicator", "region", "decade").agg(
         F.grouping_id().cast("int").alias("level"),
-        F.avg("value").alias("avg_value"),
-        F.count(F.lit(1)).alias("rows"),
+        (F.sum("sum") / F.sum("n")).alias("avg_value"),
+        F.sum("n").cast("bigint").alias("rows"),
     )
     return cube.select("indicator", "region", "decade", "level", "avg_value", "rows")
 
