@@ -105,3 +105,41 @@ def test_gap_fill_matches_reference_sql_per_series(spark, small):
     norm = lambda rows: [(r[0], r[1], int(r[2]), float(r[3]), int(r[4])) for r in rows]
     got_rows = [(r["indicator"], r["country"], r["count(1)"], r["sum(value)"], r["max(year)"]) for r in got]
     assert_same_bag(norm(got_rows), norm(want), rel=1e-7)
+
+
+ODD_CASES = [
+    "current_raw_zone",
+    "cast_year",
+    "cast_value",
+    "avg_by_indicator_country",
+    "dedupe_exact_rows",
+    "quarantine_bad_lines",
+    "latest_revision_per_year",
+    "union_by_name",
+    "explode_envelope",
+    "api_to_raw",
+    "retry_report",
+    "region_rollup",
+    "median_by_series",
+    "country_name_normalization",
+    "unfinished_run_landings",
+    "summary_diff_between_times",
+]
+
+
+@pytest.fixture(scope="module")
+def odd():
+    import os
+
+    # The odd tables (nulls, repeated rows, repeated keys) sit beside the scale folders.
+    root = os.path.join(os.path.dirname(scale_dir("sf0.001")), "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables beside the scale folders")
+    return root, duck_for(root)
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_query_matches_reference_sql_on_odd_tables(spark, odd, name):
+    root, con = odd
+    fn, sql = CASES[name]
+    assert_same_bag(rows_of(fn(spark, root)), con.execute(sql).fetchall())
