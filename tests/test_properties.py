@@ -64,6 +64,22 @@ def test_incremental_matches_batch_in_any_order_with_restart(spark, scratch_dir)
     assert got == sorted([("F", "A", 2003, 3.0), ("F", "A", 2003, 3.0), ("G", "B", 2006, 7.0)], key=repr)
 
 
+def test_incremental_newer_landing_with_no_kept_lines_hides_older(spark, scratch_dir):
+    # Made-up landings: the newer landing of f.csv holds only unreadable values.
+    rows = [
+        (1, "f.csv", 2, "A", "2001", "1", None, ts(1)),
+        (2, "f.csv", 2, "A", "2001", "n/a", None, ts(2)),
+        (1, "g[1].csv", 2, "B", "2006", "7", None, ts(1)),
+    ]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    catalog = spark.createDataFrame([("f.csv", "F"), ("g[1].csv", "G")], CATALOG_SCHEMA)
+    zone = refresh.IncrementalTrusted(spark, f"{scratch_dir}/trusted", catalog)
+    zone.process(raw.where(F.dayofmonth("landed_at") == 1))
+    assert zone.read().count() == 2
+    zone.process(raw.where(F.dayofmonth("landed_at") == 2))
+    assert [tuple(r) for r in zone.read().collect()] == [("G", "B", 2006, 7.0)]
+
+
 def test_full_refresh_rerun_gives_identical_rows(spark):
     root = scale_dir("sf0.001")
     first = rows_of(refresh.full_refresh(spark, root))
