@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per(df: DataFrame, group: str, col: str, rsd: float = 0.01) -> DataFrame:
-    """``group, lines, distinct_<col>s``: exact line count and HLL++ distinct estimate."""
+def approx_distinct_per(
+    df: DataFrame, group: str, col: str, out: str, rsd: float = 0.01
+) -> DataFrame:
+    """``group, lines, <out>``: exact line count and HLL++ estimate of distinct ``col``."""
     return df.groupBy(group).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(col, rsd).alias(f"distinct_{col}s" if not col.endswith("y") else f"distinct_{col[:-1]}ies"),
+        F.approx_count_distinct(col, rsd).alias(out),
     )
 
 

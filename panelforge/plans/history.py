@@ -72,7 +72,7 @@ def summary_diff_between_times(
 
 def approx_distinct_countries(spark: SparkSession, root: str) -> DataFrame:
     """Per source file: exact line count and estimated distinct country texts."""
-    return approx_distinct_per(PanelTables(spark, root).raw, "source_file", "country")
+    return approx_distinct_per(PanelTables(spark, root).raw, "source_file", "country", "distinct_countries")
 
 
 def heavy_hitter_countries(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
