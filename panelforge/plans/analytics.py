@@ -287,3 +287,29 @@ WITH lines AS (SELECT country, count(*) AS lines FROM raw_observations WHERE cou
 SELECT l.country, l.lines FROM lines l
 WHERE NOT EXISTS (SELECT 1 FROM country_catalog c
                   WHERE {NAME_KEY.format('l.country')} = {NAME_KEY.format('c.display_name')})"""
+
+
+def country_coverage_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per indicator and year, how many catalogue countries have trusted values.
+
+    Only non-aggregate catalogue countries count; ``share`` is that number over
+    all of them, the completeness of the panel for cross-country comparison.
+    """
+    t = PanelTables(spark, root)
+    totals = regional_totals(trusted_rows(t), t.countries, ["indicator", F.col("date").alias("year")])
+    catalogue = t.countries.where(~F.col("is_aggregate")).agg(F.count(F.lit(1))).scalar()
+    per_year = totals.groupBy("indicator", "year").agg(F.count_distinct("country_code").alias("countries"))
+    return per_year.select(
+        "indicator",
+        "year",
+        "countries",
+        F.lit(catalogue).cast("bigint").alias("catalogue_countries"),
+        (F.col("countries") / F.lit(catalogue)).alias("share"),
+    )
+
+
+COUNTRY_COVERAGE_PER_YEAR_SQL = f"""WITH {REGION_ROWS_CTE},
+cat AS (SELECT count(*) AS n FROM country_catalog WHERE NOT is_aggregate)
+SELECT indicator, date AS year, count(DISTINCT country_code) AS countries,
+       any_value(cat.n) AS catalogue_countries, count(DISTINCT country_code) / any_value(cat.n) AS share
+FROM matched, cat GROUP BY 1, 2"""
