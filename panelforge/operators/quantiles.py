@@ -34,9 +34,16 @@ def exact_median(
     checkpoint_root(spark)
     keys = list(keys)
     counts = df.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("cnt"))
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the range partitions;
+    # coalescing merges neighbouring ranges, so partition order still follows
+    # (group, value) order.
+    by_range = (
+        counts.repartitionByRange(partitions, *keys, value_col)
+        if partitions
+        else counts.repartitionByRange(*keys, value_col)
+    )
     ranged = (
-        counts.repartitionByRange(n_parts, *keys, value_col)
+        by_range
         .withColumn("pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
