@@ -66,23 +66,28 @@ def request_url_column(base: str, countries: str, code: str, per_page: int):
     )
 
 
-def request_grid_of(catalog: DataFrame, countries: DataFrame) -> DataFrame:
-    """Every API indicator paired with every country.
+def country_codes(countries: DataFrame):
+    """All catalogue country codes, sorted, as one array value.
 
-    Both inputs are fixed-size catalogues and the product is the request list
-    itself, so this is the one place a Cartesian product is the result asked
-    for.  The country side is broadcast.
+    A scalar subquery: Spark evaluates it once and hands the array (one entry
+    per catalogue country) to every task, so pairing indicators with countries
+    needs neither a join nor a collect to the driver.
     """
+    return countries.agg(F.sort_array(F.collect_list("country_code"))).scalar()
+
+
+def request_grid_of(catalog: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every API indicator paired with every catalogue country."""
     api = catalog.where(F.col("source_kind") == F.lit("api")).select("indicator_id", "api_code")
-    return api.crossJoin(F.broadcast(countries.select("country_code")))
+    return api.select("indicator_id", "api_code", F.explode(country_codes(countries)).alias("country_code"))
 
 
 def request_urls(
     catalog: DataFrame, countries: DataFrame, base: str = DEFAULT_BASE, per_page: int = DEFAULT_PER_PAGE
 ) -> DataFrame:
     """One URL per catalogued API code and country code."""
-    pairs = api_indicators(catalog).select("api_code").crossJoin(
-        F.broadcast(countries.select("country_code"))
+    pairs = api_indicators(catalog).select(
+        "api_code", F.explode(country_codes(countries)).alias("country_code")
     )
     return pairs.select(
         "api_code", "country_code", request_url_column(base, "country_code", "api_code", per_page).alias("url")
@@ -93,10 +98,9 @@ def batched_request_urls(
     catalog: DataFrame, countries: DataFrame, base: str = DEFAULT_BASE, per_page: int = DEFAULT_PER_PAGE
 ) -> DataFrame:
     """One URL per API code asking for every country, codes sorted and joined by ';'."""
-    codes = countries.agg(
-        F.array_join(F.sort_array(F.collect_list("country_code")), ";").alias("countries")
+    joined = api_indicators(catalog).select(
+        "api_code", F.array_join(country_codes(countries), ";").alias("countries")
     )
-    joined = api_indicators(catalog).select("api_code").crossJoin(codes)
     return joined.select(
         "api_code", "countries", request_url_column(base, "countries", "api_code", per_page).alias("url")
     )
