@@ -12,6 +12,7 @@ from panelforge.plans import zones
 from panelforge.sources import files
 from panelforge.sources.files import Source
 
+# Made-up landed files: stale labels, reordered headers, junk values and a side file.
 RATES = """country,date,value,indicator
 Aland,2001,2.0,old
 Aland,2000,4.0,old

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from panelforge.operators import responses as resp
 
+# Made-up response bodies: good, empty, truncated and deliberately broken envelopes.
 ROWS = [
     (1, 200, '[{"pages":1},[{"country":{"id":"AA","value":"Aland"},"date":"2020","value":1.5}]]', "ok", 1),
     (2, 200, '[{"pages":1},[{"country":{"value":"Aland"},"date":"2019","value":null}]]', "ok", 1),

@@ -8,6 +8,7 @@ import pytest
 
 from panelforge.functions.parsing import date_prefix, parse_value, parse_year, strip_thousands
 
+# Made-up date and value texts, including malformed ones, for the cleaning rules.
 YEARS = [
     ("2000", 2000),
     ("1999", 1999),
