@@ -62,3 +62,29 @@ def test_series_summary_restart(spark, scratch_dir):
     from panelforge.plans.streams import STREAM_SERIES_SUMMARY_SQL
 
     assert_same_bag(got, duck_for(root).execute(STREAM_SERIES_SUMMARY_SQL).fetchall())
+
+
+def test_responses_to_raw_restart_is_exactly_once(spark, scratch_dir):
+    from panelforge.plans.extract import API_TO_RAW_SQL
+
+    root = scale_dir("sf0.001")
+    t = PanelTables(spark, root)
+    bucket = F.pmod(F.col("response_id"), F.lit(3))
+    parts = []
+    for i in range(3):
+        t.responses.where(bucket == i).coalesce(1).write.mode("overwrite").parquet(f"{scratch_dir}/split/r{i}")
+        (data,) = glob.glob(f"{scratch_dir}/split/r{i}/*.parquet")
+        parts.append(data)
+    source = f"{scratch_dir}/source"
+    os.makedirs(source)
+    raw_out, quarantine, cp = f"{scratch_dir}/raw", f"{scratch_dir}/quarantine", f"{scratch_dir}/cp"
+    os.rename(parts[0], f"{source}/r0.parquet")
+    jobs.start_responses_to_raw(jobs.read_stream(spark, source, 1), t.indicators, raw_out, quarantine, cp).awaitTermination()
+    for i, p in enumerate(parts[1:], 1):
+        os.rename(p, f"{source}/r{i}.parquet")
+    # The restart resumes from the checkpoint; already landed batches are not landed again.
+    jobs.start_responses_to_raw(jobs.read_stream(spark, source, 1), t.indicators, raw_out, quarantine, cp).awaitTermination()
+    got = rows_of(jobs.read_landed(spark, raw_out))
+    assert_same_bag(got, duck_for(root).execute(API_TO_RAW_SQL).fetchall())
+    reasons = {r.reason for r in spark.read.parquet(quarantine).collect()}
+    assert reasons <= {"status", "envelope", "truncated"} and reasons
