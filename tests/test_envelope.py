@@ -51,3 +51,23 @@ def test_explode_fields(spark):
 def test_accepted_only_ok(spark):
     ok = resp.accepted_observations(frame(spark))
     assert sorted(r.response_id for r in ok.collect()) == [1, 2, 10]
+
+
+def test_strict_guard_fails_the_action_on_a_rejection(spark):
+    import pytest
+
+    guarded = resp.fail_on_rejection(frame(spark))
+    with pytest.raises(Exception, match="rejected response"):
+        resp.explode_observations(resp.classify(guarded)).count()
+    ok_only = frame(spark).where("response_id IN (1, 2, 3, 10)")
+    assert resp.explode_observations(resp.classify(resp.fail_on_rejection(ok_only))).count() == 3
+
+
+def test_status_modes(spark):
+    from panelforge.functions.envelope import status_accepted
+
+    df = spark.createDataFrame([(200,), (204,), (301,), (404,), (503,), (None,)], "status int")
+    got = df.select("status", status_accepted("status", "strict").alias("s"), status_accepted("status", "lenient").alias("l"))
+    rows = {r.status: (r.s, r.l) for r in got.collect()}
+    assert rows == {200: (True, True), 204: (False, True), 301: (False, True), 404: (False, False),
+                    503: (False, False), None: (False, False)}
