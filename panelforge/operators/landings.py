@@ -35,7 +35,10 @@ def landing_as_of(
     ts_col: str = "landed_at",
 ) -> DataFrame:
     """The raw zone as it stood at ``as_of``: latest landing not after it."""
-    known = df.where(F.col(ts_col) <= F.lit(as_of).cast("timestamp_ntz"))
+    # A wall-clock text literal: a datetime literal would pass through the
+    # Python process's time zone and shift when the session zone differs.
+    text = as_of.isoformat(sep=" ") if isinstance(as_of, dt.datetime) else str(as_of)
+    known = df.where(F.col(ts_col) <= F.lit(text).cast("timestamp_ntz"))
     return latest_landing(known, file_col, ts_col)
 
 
