@@ -186,8 +186,9 @@ def check_http_status(spark: SparkSession, root: str, mode: str = "strict") -> D
 
 def check_envelope(spark: SparkSession, root: str) -> DataFrame:
     """Each status-200 response with its envelope error (or null)."""
-    r = PanelTables(spark, root).responses.where(F.col("status") == 200)
-    return r.select("response_id", env.envelope_error(env.parse_body("body")).alias("error"))
+    classified = resp.classify(PanelTables(spark, root).responses.where(F.col("status") == 200))
+    error = F.when(F.col("outcome") != F.lit(env.OK), F.col("outcome"))
+    return classified.select("response_id", error.alias("error"))
 
 
 def explode_envelope(spark: SparkSession, root: str) -> DataFrame:
