@@ -290,3 +290,51 @@ SELECT source_file, landed_at, count(*) AS lines,
        count(*) FILTER (WHERE reason = 'before_cutoff') AS before_cutoff,
        landed_at = any_value(latest) AS current
 FROM r JOIN latest USING (source_file) GROUP BY source_file, landed_at"""
+
+
+# ---------------------------------------------------------------- freshness
+
+
+def source_freshness(spark: SparkSession, root: str, stale_after_days: float = 1.5) -> DataFrame:
+    """Per catalogued file: its latest landing, landings so far, and lag.
+
+    ``lag_days`` is how far the file's latest landing trails the newest landing
+    of any file; with a daily refresh, a file more than ``stale_after_days``
+    behind missed at least one run.  Files that never landed have null times
+    and count as stale.
+    """
+    t = PanelTables(spark, root)
+    landings = (
+        t.raw.select(F.col("source_file").alias("file_name"), "landed_at")
+        .unionByName(t.side_rows.select("file_name", "landed_at"))
+        .groupBy("file_name")
+        .agg(F.max("landed_at").alias("last_landed_at"), F.count_distinct("landed_at").alias("landings"))
+    )
+    newest = landings.agg(F.max("last_landed_at")).scalar()
+    lag = F.timestamp_diff("MICROSECOND", F.col("last_landed_at"), newest) / F.lit(86_400_000_000.0)
+    joined = t.indicators.select("label", "file_name", "required").join(landings, "file_name", "left")
+    return joined.select(
+        "label",
+        "file_name",
+        "required",
+        "last_landed_at",
+        F.coalesce(F.col("landings"), F.lit(0)).cast("bigint").alias("landings"),
+        lag.alias("lag_days"),
+        F.coalesce(lag > F.lit(stale_after_days), F.lit(True)).alias("stale"),
+    )
+
+
+SOURCE_FRESHNESS_SQL = """
+WITH landed AS (
+  SELECT source_file AS file_name, landed_at FROM raw_observations
+  UNION ALL SELECT file_name, landed_at FROM local_rows
+),
+per_file AS (
+  SELECT file_name, max(landed_at) AS last_landed_at, count(DISTINCT landed_at) AS landings
+  FROM landed GROUP BY 1
+),
+newest AS (SELECT max(last_landed_at) AS t FROM per_file)
+SELECT c.label, c.file_name, c.required, p.last_landed_at, coalesce(p.landings, 0) AS landings,
+       (epoch(newest.t) - epoch(p.last_landed_at)) / 86400.0 AS lag_days,
+       coalesce((epoch(newest.t) - epoch(p.last_landed_at)) / 86400.0 > 1.5, true) AS stale
+FROM indicator_catalog c LEFT JOIN per_file p USING (file_name), newest"""

@@ -69,6 +69,7 @@ CASES = {
     "unfinished_run_landings": (catalog.unfinished_run_landings, catalog.UNFINISHED_RUN_LANDINGS_SQL),
     "local_rows_harmonized": (catalog.local_rows_harmonized, catalog.LOCAL_ROWS_HARMONIZED_SQL),
     "landing_quality": (catalog.landing_quality, catalog.LANDING_QUALITY_SQL),
+    "source_freshness": (catalog.source_freshness, catalog.SOURCE_FRESHNESS_SQL),
     "country_coverage_per_year": (analytics.country_coverage_per_year, analytics.COUNTRY_COVERAGE_PER_YEAR_SQL),
     "as_of_snapshot": (history.as_of_snapshot, history.AS_OF_SNAPSHOT_SQL),
     "summary_diff_between_times": (history.summary_diff_between_times, history.SUMMARY_DIFF_BETWEEN_TIMES_SQL),
