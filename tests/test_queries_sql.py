@@ -32,6 +32,7 @@ CASES = {
     "summary_csv_sink": (zones.summary_csv_sink, zones.TRUSTED_SUMMARY_SQL),
     "single_json_sink": (zones.single_json_sink, zones.TRUSTED_SUMMARY_SQL),
     "zone_sql_checks": (zones.zone_sql_checks, zones.ZONE_SQL_CHECKS_SQL),
+    "sql_over_zones": (zones.sql_over_zones, zones.SQL_OVER_ZONES_SQL),
     "check_http_status": (extract.check_http_status, extract.CHECK_HTTP_STATUS_SQL),
     "check_envelope": (extract.check_envelope, extract.CHECK_ENVELOPE_SQL),
     "explode_envelope": (extract.explode_envelope, extract.EXPLODE_ENVELOPE_SQL),
