@@ -11,6 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def one_per_key(catalog: DataFrame, key: str, value_col: str) -> DataFrame:
+    """``key, value_col`` with one row per key: the row with the smallest id.
+
+    Only the catalogue id is unique; should two rows name the same file or
+    code, a plain join would repeat every observation of it.
+    """
+    order = ["indicator_id", value_col] if "indicator_id" in catalog.columns else [value_col]
+    best = F.min(F.struct(*order)).alias("__best")
+    return catalog.groupBy(key).agg(best).select(key, F.col(f"__best.{value_col}").alias(value_col))
+
+
 def tag_indicator(
     df: DataFrame,
     catalog: DataFrame,
@@ -24,7 +35,7 @@ def tag_indicator(
     its position in the schema is kept.  A file missing from the catalogue gets
     a null label.  Row count is preserved.
     """
-    lookup = catalog.select(
+    lookup = one_per_key(catalog, "file_name", label_col).select(
         F.col("file_name").alias("__file"), F.col(label_col).alias("__label")
     )
     joined = df.join(lookup, F.col(file_col) == F.col("__file"), "left")
@@ -44,7 +55,7 @@ def label_by_api_code(
     out_col: str = "indicator",
 ) -> DataFrame:
     """Add ``out_col``: the catalogue ``label_col`` of each row's API code."""
-    lookup = catalog.where(F.col("api_code").isNotNull()).select(
+    lookup = one_per_key(catalog.where(F.col("api_code").isNotNull()), "api_code", label_col).select(
         F.col("api_code").alias("__code"), F.col(label_col).alias(out_col)
     )
     return df.join(lookup, F.col(code_col) == F.col("__code"), "left").drop("__code")

@@ -166,3 +166,18 @@ def test_exact_median_on_skewed_groups(spark, skew):
     assert got["hot"] == (statistics.median(hot), len(hot))
     assert got[None] == (2.5, 2)
     assert got["one"] == (2.0, 1)
+
+
+def test_duplicate_catalogue_entries_do_not_repeat_lines(spark):
+    from panelforge.operators.labels import label_by_api_code, tag_indicator
+
+    raw = spark.createDataFrame([(1, "f.csv", 2, "A", "2001", "1", "stale", ts(1))] * 3, RAW_SCHEMA)
+    # Made-up catalogue in which two entries name the same file and code.
+    catalog = spark.createDataFrame(
+        [(7, "f.csv", "second", "X.1"), (3, "f.csv", "first", "X.1")],
+        "indicator_id long, file_name string, label string, api_code string",
+    )
+    tagged = tag_indicator(raw, catalog).collect()
+    assert len(tagged) == 3 and {r.indicator for r in tagged} == {"first"}
+    obs = spark.createDataFrame([(1, "X.1")], "response_id long, indicator_code string")
+    assert [r.indicator for r in label_by_api_code(obs, catalog).collect()] == ["first"]
