@@ -181,3 +181,32 @@ def test_duplicate_catalogue_entries_do_not_repeat_lines(spark):
     assert len(tagged) == 3 and {r.indicator for r in tagged} == {"first"}
     obs = spark.createDataFrame([(1, "X.1")], "response_id long, indicator_code string")
     assert [r.indicator for r in label_by_api_code(obs, catalog).collect()] == ["first"]
+
+
+def test_full_refresh_stops_when_a_required_source_never_landed(spark, scratch_dir):
+    import os
+
+    from panelforge.sources.tables import PanelTables
+
+    # Made-up panel: the catalogue requires g.csv, which never landed.
+    root = f"{scratch_dir}/panel"
+    spark.createDataFrame(
+        [(1, "F", "f", None, "f.csv", True, "local"), (2, "G", "g", None, "g.csv", True, "local")],
+        "indicator_id long, label string, extract_name string, api_code string, file_name string, "
+        "required boolean, source_kind string",
+    ).write.parquet(f"{root}/indicator_catalog.parquet")
+    spark.createDataFrame([(1, "f.csv", 2, "A", "2001", "1", None, ts(1))], RAW_SCHEMA).write.parquet(
+        f"{root}/raw_observations.parquet"
+    )
+    spark.createDataFrame(
+        [], "response_id long, batch_id long, indicator_code string, country_param string, url string, "
+        "status int, body string, fetched_at timestamp_ntz"
+    ).write.parquet(f"{root}/api_responses.parquet")
+    spark.createDataFrame(
+        [], "batch_id long, file_name string, landed_at timestamp_ntz, fecha_emision string, territorio string, "
+        "tasa_o_valor string, nota string"
+    ).write.parquet(f"{root}/local_rows.parquet")
+    out = f"{scratch_dir}/zones"
+    with pytest.raises(FileNotFoundError, match="g.csv"):
+        refresh.full_refresh_job(spark, PanelTables(spark, root), out)
+    assert not os.path.exists(out)
