@@ -5,8 +5,8 @@ the smallest hash of each bin is one MinHash value.  Empty bins borrow from a
 filled bin drawn by a fixed random order, the same for all documents.  Documents
 that agree on a band of bins share a bucket, and each bucket proposes a star of
 links around its smallest document instead of all pairs.  Every proposed link is
-confirmed on the full shingle sets.  A second star around one member of every
-group that is still apart in a bucket finds the links the first one missed.
+confirmed on the full shingle sets.  Buckets that still hold several groups then
+propose stars around newly drawn centres, until a turn finds no further link.
 """
 
 from __future__ import annotations
@@ -152,16 +152,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         "shingle-sets",
     )
     star = crowded.filter("doc_id > centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(_confirmed(star, sets, percent), "star-links")
-
-    groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    grouped = stored(
-        crowded.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "grouped-buckets"
-    )
-    more = stored(_confirmed(_links_between_groups(grouped, star, percent), sets, percent), "more-links")
+    found = stored(_confirmed(star, sets, percent), "star-links")
+    links, turn = found, 0
+    while not found.isEmpty():
+        turn += 1
+        groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+        proposed = _star_between_groups(crowded.join(groups, "doc_id", "left"), turn, percent)
+        found = stored(_confirmed(proposed, sets, percent), "star-links")
+        links = links.union(found)
 
     equal = copies.filter("doc_id > first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    components = connected_components(links.union(more).union(equal))
+    components = connected_components(links.union(equal))
     component = F.coalesce("component", "doc_id")
     return signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",
@@ -171,23 +172,30 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
-def _links_between_groups(grouped: DataFrame, tried: DataFrame, percent: int) -> DataFrame:
-    """Pairs still to confirm in buckets whose members fall into several groups.
+def _star_between_groups(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs to confirm in buckets whose members still belong to several groups.
 
-    One member of each group meets the members of the other groups, unless
-    their set sizes rule a link out or the pair was tried before.
+    Each bucket draws a new centre, another one in every turn, and proposes a
+    link from it to each member of another group, unless the sizes of their sets
+    rule it out.
     """
-    heads = grouped.groupBy("bucket", "component").agg(F.min(F.struct("doc_id", "n_shingles")).alias("head"))
-    apart = heads.groupBy("bucket").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("bucket")
-    heads = heads.join(apart, "bucket").select(
-        "bucket", F.col("component").alias("other"), F.col("head.doc_id").alias("b"), F.col("head.n_shingles").alias("size")
+    members = members.select(
+        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
-    pairs = heads.join(grouped, "bucket").filter(
-        (F.col("component") != F.col("other"))
-        & (100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles"))
+    drawn = F.struct(F.xxhash64(F.lit(turn), "bucket", "doc_id"), "doc_id", "n_shingles", "component")
+    centres = members.groupBy("bucket").agg(
+        F.min(drawn).alias("centre"), F.min("component").alias("first"), F.max("component").alias("last")
+    )
+    pairs = members.join(centres.filter("first < last").drop("first", "last"), "bucket").filter(
+        (F.col("component") != F.col("centre.component"))
+        & (
+            100 * F.least("n_shingles", "centre.n_shingles")
+            >= percent * F.greatest("n_shingles", "centre.n_shingles")
+        )
     )
-    ends = pairs.select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-    return ends.join(tried, ["a", "b"], "left_anti")
+    return pairs.select(
+        F.greatest("doc_id", "centre.doc_id").alias("a"), F.least("doc_id", "centre.doc_id").alias("b")
+    ).distinct()
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
