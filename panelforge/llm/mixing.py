@@ -162,16 +162,18 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """
     plan = mix_sources(docs, **settings).filter("copies > 0")
     copies = plan.groupBy(
-        F.struct("doc_id", "source", "size").alias("mix_key")
-    ).agg(F.max("copies").alias("mix_copies"))
-    key = F.struct(
-        docs["doc_id"], docs["source"], word_count(docs["text"]).alias("size")
+        F.col("doc_id").alias("mix id"), F.col("source").alias("mix source"), F.col("size").alias("mix size")
+    ).agg(F.max("copies").alias("mix copies"))
+    sized = docs.withColumn("words in text", word_count(docs["text"]))
+    same = (
+        sized["doc_id"].eqNullSafe(F.col("mix id"))
+        & sized["source"].eqNullSafe(F.col("mix source"))
+        & (F.col("words in text") == F.col("mix size"))
     )
-    columns = [docs[c] for c in docs.columns]
     return (
-        docs.join(copies, key.eqNullSafe(F.col("mix_key")))
-        .select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("mix_copies"))).alias("mix_copy"))
-        .drop("mix_copy")
+        sized.join(copies, same)
+        .withColumn("mix copy", F.explode(F.array_repeat(F.lit(0), F.col("mix copies"))))
+        .select(*[sized[c] for c in docs.columns])
     )
 
 
