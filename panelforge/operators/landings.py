@@ -6,10 +6,10 @@ reach storage out of order, so "latest" is decided by the timestamp, never by
 storage order.
 
 The latest timestamp per file is a two-column partial aggregate (one row per
-file), joined back with a left-semi join.  Spark broadcasts that tiny side
-when its measured size is under the broadcast threshold, so a file that holds
-a third of all lines never lands in one task, as it would with a window
-partitioned by file.
+file), written as a table of its own and joined back with a left-semi join.
+Spark plans the join with that table's real size, so it broadcasts it and leaves
+the raw lines where they are.  An aggregate inside the query would be planned as
+large as the raw lines and have them all shuffled.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.workspace import stored
+
 
 def latest_landing(
     df: DataFrame, file_col: str = "source_file", ts_col: str = "landed_at"
 ) -> DataFrame:
     """Lines whose ``ts_col`` equals the greatest ``ts_col`` of their file."""
-    latest = df.groupBy(file_col).agg(F.max(ts_col).alias(ts_col))
+    latest = stored(latest_landing_times(df, file_col, ts_col), "latest-landings")
     return df.join(latest, [file_col, ts_col], "left_semi").select(*df.columns)
 
 

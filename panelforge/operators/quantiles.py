@@ -79,7 +79,7 @@ def exact_median(
         F.max("v_low").alias("v_low"), F.max("v_high").alias("v_high"), F.max("n").alias("rows")
     )
     median = F.when(F.col("v_low") == F.col("v_high"), F.col("v_low")).otherwise(
-        F.col("v_low") + (F.col("v_high") - F.col("v_low")) / 2
+        F.col("v_low") / 2 + F.col("v_high") / 2
     )
     return out.select(*keys, median.alias("median"), F.col("rows").cast("bigint").alias("rows"))
 

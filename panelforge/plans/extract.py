@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +21,9 @@ from panelforge.operators.labels import label_by_api_code, tag_indicator
 from panelforge.operators.cleaning import usable_observations
 from panelforge.plans.reference_sql import RESPONSES_CTE, missing_sql, value_sql, year_sql
 from panelforge.sources import files
+from panelforge.sources.api import Transport, fetch_responses, http_transport
 from panelforge.sources.tables import PanelTables
-from panelforge.workspace import run_folder
+from panelforge.workspace import run_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +115,27 @@ def api_observations(responses: DataFrame, catalog: DataFrame, label_col: str =
     return label_by_api_code(obs, catalog, label_col=label_col)
 
 
+def land_datasets(
+    landed: DataFrame, raw_root: str, names: set[str], labelled: bool = False
+) -> None:
+    """Replace the datasets called ``names`` by the rows of ``landed(country, date, value, dataset)``.
+
+    A dataset without rows becomes an empty one instead of keeping stale lines.
+    Other datasets stay as they are.
+    """
+    files.write_raw_datasets(landed, raw_root, keep_dataset_col="indicator" if labelled else None)
+    present = {r.dataset for r in landed.select("dataset").distinct().collect()}
+    header = ["country", "date", "value"] + (["indicator"] if labelled else [])
+    for name in sorted(names - present):
+        files.empty_raw_dataset(landed.sparkSession, raw_root, name, header)
+
+
+def fail_on_first(rejected: DataFrame, what: str) -> None:
+    first = rejected.limit(1).collect()
+    if first:
+        raise RuntimeError(f"rejected {what} {first[0][0]}: {first[0].reason}")
+
+
 def api_to_raw_job(
     spark: SparkSession,
     responses: DataFrame,
@@ -126,53 +147,107 @@ def api_to_raw_job(
 ) -> DataFrame:
     """Land accepted observations as one CSV dataset per indicator.
 
-    Responses are classified and persisted first; rejected ones are written to
+    Responses are parsed and judged first; rejected ones are written to
     ``quarantine_path`` with their reason, and in strict mode any rejection
     stops the job before a dataset is touched.  Each indicator's dataset is
     replaced on its own; an API indicator without accepted rows gets an empty
     dataset rather than keeping stale lines.  Returns the landed observations.
     """
-    classified = resp.classify(responses).persist(StorageLevel.MEMORY_AND_DISK)
-    rejected = classified.where(F.col("outcome") != F.lit(env.OK)).select(
-        "response_id", "batch_id", "indicator_code", "url", "status", F.col("outcome").alias("reason")
-    )
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    judged = resp.judged_observations(responses)
+    resp.rejections(judged).write.mode("overwrite").parquet(quarantine_path)
     if strict:
-        first = spark.read.parquet(quarantine_path).limit(1).collect()
-        if first:
-            classified.unpersist()
-            raise RuntimeError(f"rejected response {first[0].response_id}: {first[0].reason}")
-    obs = resp.explode_observations(classified, keep=("batch_id", "indicator_code"), only_ok=True)
-    obs = label_by_api_code(obs, catalog, label_col="extract_name")
-    landed = obs.select(
-        "country",
-        "date",
-        "value",
-        F.col("indicator").alias("dataset"),
-    )
-    files.write_raw_datasets(landed, raw_root, keep_dataset_col="indicator" if labelled else None)
-    present = {r.dataset for r in landed.select("dataset").distinct().collect()}
+        fail_on_first(spark.read.parquet(quarantine_path), "response")
+    obs = label_by_api_code(judged.where("position IS NOT NULL"), catalog, label_col="extract_name")
     wanted = {r.extract_name for r in api_indicators(catalog).select("extract_name").collect()}
-    header = ["country", "date", "value"] + (["indicator"] if labelled else [])
-    for name in sorted(wanted - present):
-        files.empty_raw_dataset(spark, raw_root, name, header)
-    classified.unpersist()
+    land_datasets(
+        obs.select("country", "date", "value", F.col("indicator").alias("dataset")), raw_root, wanted, labelled
+    )
     return obs
 
 
-def latest_batch_per_indicator(obs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Observations of the last batch landed for each indicator.
+def latest_batch_per_indicator(landed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Rows of the last batch landed for each indicator.
 
     Batches land in order of their greatest ``fetched_at`` (ties: greater
     ``batch_id`` last), so each indicator keeps the batch with the greatest
-    ``(batch_fetched_at, batch_id)`` among those that carry it.
+    ``(batch_fetched_at, batch_id)`` among those with an accepted response for it,
+    be it an empty one.
     """
     batch_time = responses.groupBy("batch_id").agg(F.max("fetched_at").alias("batch_fetched_at"))
-    carried = obs.select("dataset", "batch_id").distinct().join(batch_time, "batch_id")
+    carried = landed.select("dataset", "batch_id").distinct().join(batch_time, "batch_id")
     last = carried.groupBy("dataset").agg(
         F.max(F.struct("batch_fetched_at", "batch_id")).getField("batch_id").alias("batch_id")
     )
-    return obs.join(last, ["dataset", "batch_id"], "left_semi")
+    return landed.join(last, ["dataset", "batch_id"], "left_semi")
+
+
+def land_batches(responses: DataFrame, catalog: DataFrame, raw_root: str) -> None:
+    """The raw zone after landing every batch in order, each replacing the datasets it carries."""
+    accepted = resp.judged_observations(responses).where(F.col("outcome") == F.lit(env.OK))
+    landed = label_by_api_code(accepted, catalog, label_col="file_name").select(
+        "batch_id", "position", "country", "date", "value", F.col("indicator").alias("dataset")
+    )
+    names = {r.dataset for r in landed.select("dataset").distinct().collect() if r.dataset is not None}
+    rows = latest_batch_per_indicator(landed, responses).where("position IS NOT NULL")
+    land_datasets(rows.select("country", "date", "value", "dataset"), raw_root, names)
+
+
+def fetch_answers(requests: DataFrame, transport: Transport = http_transport, timeout: float = 30.0) -> DataFrame:
+    """All pages that answer ``requests(url)``: request, url, status, body and error.
+
+    The first page tells how many there are; the others are asked for under the
+    same URL with ``&page=`` and their number.
+    """
+    first = stored(fetch_responses(requests, transport, timeout).withColumn("request", F.col("url")), "answers")
+    pages = env.paging(env.parse_body("body"), "pages", "int")
+    usable = F.when(F.col("status") == 200, pages)
+    more = first.select("request", F.explode(F.when(usable > 1, F.sequence(F.lit(2), usable))).alias("page"))
+    asked = more.select("request", F.concat("request", F.lit("&page="), "page").alias("url"))
+    answers = stored(fetch_responses(asked, transport, timeout), "answers").join(asked.distinct(), "url")
+    return first.unionByName(answers)
+
+
+def catalogue_to_raw_job(
+    spark: SparkSession,
+    requests: DataFrame,
+    catalog: DataFrame,
+    raw_root: str,
+    rejected_path: str,
+    transport: Transport = http_transport,
+    timeout: float = 30.0,
+    strict: bool = True,
+) -> None:
+    """Fetch ``requests(api_code, url)`` and land one labelled CSV dataset per indicator.
+
+    A request counts only if each of its pages came with status 200 and a list
+    of observations.  All answers are judged before a dataset is replaced; the
+    requests rejected go to ``rejected_path`` with the reason, and in strict mode
+    one of them is enough to stop the job with the raw zone as it was.
+    """
+    answers = fetch_answers(requests.select("url"), transport, timeout)
+    items = env.observations(env.parse_body("body"))
+    reason = F.when(F.col("error").isNotNull(), F.col("error")).when(
+        ~env.status_accepted("status"), F.lit(env.STATUS)
+    ).when(items.isNull(), F.lit(env.ENVELOPE))
+    parsed = answers.select("request", reason.alias("reason"), F.posexplode_outer(items).alias("position", "el"))
+    fields = [env.observation_field(F.col("el"), name).alias(name) for name in ("country", "date", "value")]
+    judged = stored(parsed.select("request", "reason", "position", *fields), "judged-answers")
+    bad = judged.groupBy("request").agg(F.min("reason").alias("reason")).where("reason IS NOT NULL")
+    bad.write.mode("overwrite").parquet(rejected_path)
+    rejected = spark.read.parquet(rejected_path)
+    if strict:
+        fail_on_first(rejected, "request")
+    accepted = judged.where("position IS NOT NULL").join(rejected, "request", "left_anti")
+    coded = accepted.join(requests.select(F.col("url").alias("request"), F.col("api_code").alias("indicator_code")), "request")
+    obs = label_by_api_code(coded, catalog, label_col="extract_name")
+    wanted = {r.extract_name for r in api_indicators(catalog).select("extract_name").collect()}
+    land_datasets(obs.select("country", "date", "value", F.col("indicator").alias("dataset")), raw_root, wanted, labelled=True)
+
+
+def read_labelled_datasets(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Rows of all labelled CSV datasets below ``raw_root``."""
+    back = spark.read.options(**files.CSV_READ_OPTIONS).schema(LABELLED_DATASET_SCHEMA).csv(raw_root)
+    return back.select("country", "date", "value", "indicator")
 
 
 # ---------------------------------------------------------------- queries
@@ -207,8 +282,8 @@ def api_to_raw(spark: SparkSession, root: str) -> DataFrame:
     """Land every accepted response into a fresh raw zone; return the landed rows."""
     t = PanelTables(spark, root)
     base = run_folder(spark, "extract")
-    api_to_raw_job(spark, t.responses, t.indicators, f"{base}/raw", f"{base}/rejected", strict=False)
-    return api_observations(t.responses, t.indicators).select(
+    landed = api_to_raw_job(spark, t.responses, t.indicators, f"{base}/raw", f"{base}/rejected", strict=False)
+    return landed.select(
         "response_id", "batch_id", "indicator", "country", "date", "value"
     )
 
@@ -229,18 +304,14 @@ def raw_csv_labelled(spark: SparkSession, root: str) -> DataFrame:
         path,
         keep_dataset_col="indicator",
     )
-    back = spark.read.options(**files.CSV_READ_OPTIONS).schema(LABELLED_DATASET_SCHEMA).csv(path)
-    return back.select("country", "date", "value", "indicator")
+    return read_labelled_datasets(spark, path)
 
 
 def raw_csv_landing(spark: SparkSession, root: str) -> DataFrame:
     """The raw zone after landing every batch in order, read back per dataset."""
     t = PanelTables(spark, root)
     path = f"{run_folder(spark, 'extract')}/raw"
-    obs = api_observations(t.responses, t.indicators, label_col="file_name")
-    obs = obs.select("batch_id", "country", "date", "value", F.col("indicator").alias("dataset"))
-    final = latest_batch_per_indicator(obs, t.responses)
-    files.write_raw_datasets(final.select("country", "date", "value", "dataset"), path)
+    land_batches(t.responses, t.indicators, path)
     back = spark.read.options(**files.CSV_READ_OPTIONS).schema(RAW_DATASET_SCHEMA).csv(path)
     return back.select("dataset", "country", "date", "value")
 

@@ -41,9 +41,10 @@ def compare_summaries(before: DataFrame, after: DataFrame, rel_tol: float = RELA
     a = after.select(*SERIES, F.col("avg_value").alias("after_value"), F.lit(True).alias("__a"))
     both = join_on_keys(b, a, SERIES, "full")
     bv, av = F.col("before_value"), F.col("after_value")
-    same = (F.isnan(bv) & F.isnan(av)) | (bv == av) | (
-        F.abs(bv - av) <= F.lit(rel_tol) * F.greatest(F.abs(bv), F.abs(av))
-    )
+    # NaN and infinity equal only themselves; a relative tolerance would let infinity equal anything.
+    both_finite = (F.abs(bv) < F.lit(float("inf"))) & (F.abs(av) < F.lit(float("inf")))
+    close = F.abs(bv - av) <= F.lit(rel_tol) * F.greatest(F.abs(bv), F.abs(av))
+    same = F.when(both_finite, close).otherwise(bv.eqNullSafe(av))
     change = (
         F.when(F.col("__b").isNull(), F.lit("added"))
         .when(F.col("__a").isNull(), F.lit("removed"))
@@ -112,5 +113,6 @@ j AS (
 SELECT indicator, country, before_value, after_value,
        CASE WHEN NOT in_b THEN 'added' WHEN NOT in_a THEN 'removed' ELSE 'changed' END AS change
 FROM j
-WHERE NOT (in_b AND in_a AND ((isnan(before_value) AND isnan(after_value)) OR before_value = after_value
-       OR abs(before_value - after_value) <= 1e-9 * greatest(abs(before_value), abs(after_value))))"""
+WHERE NOT (in_b AND in_a AND CASE WHEN isfinite(before_value) AND isfinite(after_value)
+       THEN abs(before_value - after_value) <= 1e-9 * greatest(abs(before_value), abs(after_value))
+       ELSE before_value IS NOT DISTINCT FROM after_value END)"""

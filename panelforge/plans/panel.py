@@ -38,6 +38,7 @@ from panelforge.plans.reference_sql import (
     year_sql,
 )
 from panelforge.sources.tables import PanelTables
+from panelforge.workspace import stored
 
 RAW_COLUMNS = (
     "batch_id",
@@ -140,9 +141,9 @@ def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str, min_year: int = MIN_YEAR) -> DataFrame:
-    """Current raw lines that the trusted zone drops, with the first rule each fails."""
+    """Current raw lines that the trusted zone drops, stored with the first rule each fails."""
     current = latest_landing(PanelTables(spark, root).raw)
-    return current.select(
+    dropped = current.select(
         "batch_id",
         "source_file",
         "line_no",
@@ -152,6 +153,7 @@ def quarantine_bad_lines(spark: SparkSession, root: str, min_year: int = MIN_YEA
         "value",
         drop_reason(min_year).alias("reason"),
     ).where(F.col("reason").isNotNull())
+    return stored(dropped, "quarantine")
 
 
 def annual_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -177,15 +179,29 @@ def _usable_all_landings(tables: PanelTables) -> DataFrame:
 def latest_revision_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Per series and year, the value of the most recent landing that supplied one.
 
-    Ties on ``landed_at`` go to the greater line number, then the greater
-    value.  ``max_by`` over a struct is a mergeable aggregate, so this is a
-    partial + final aggregation rather than a sort of each group.
+    The landings are merged into the keyed table in two parts, the later half of
+    each file's first, as when older landings arrive late.
     """
     usable = _usable_all_landings(PanelTables(spark, root))
-    best = F.max(F.struct("landed_at", "line_no", "value"))
-    return usable.groupBy("indicator", "country", "year").agg(best.alias("b")).select(
-        "indicator", "country", "year", F.col("b.value").alias("value"), F.col("b.landed_at").alias("landed_at")
-    )
+    middle = usable.select(F.expr("percentile_approx(landed_at, 0.5)")).first()[0]
+    late = F.col("landed_at") < F.lit(str(middle)).cast("timestamp_ntz")
+    newer = stored(merge_revisions(None, usable.where(~late)), "revisions")
+    merged = stored(merge_revisions(newer, usable.where(late)), "revisions")
+    return merged.drop("line_no")
+
+
+def merge_revisions(known: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """Merge landed ``lines`` into the keyed table ``known`` of the latest value per series and year.
+
+    A newer landing replaces a value and an older one never does, in whatever
+    order they come.  Ties on ``landed_at`` go to the greater line number, then
+    the greater value.  The maximum of a struct is combined within each task
+    first, so no series is gathered or sorted.
+    """
+    columns = ["indicator", "country", "year", "value", "landed_at", "line_no"]
+    rows = lines.select(columns) if known is None else known.select(columns).union(lines.select(columns))
+    best = rows.groupBy("indicator", "country", "year").agg(F.max(F.struct("landed_at", "line_no", "value")).alias("b"))
+    return best.select("indicator", "country", "year", "b.value", "b.landed_at", "b.line_no")
 
 
 def value_revisions(spark: SparkSession, root: str) -> DataFrame:

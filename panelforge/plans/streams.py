@@ -18,9 +18,12 @@ def stream_landing_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines per source file and landing day, counted as the raw table streams in."""
     base = run_folder(spark, "stream")
     q = jobs.start_landing_counts(
-        jobs.read_stream(spark, table_path(root, RAW)), f"{base}/out", f"{base}/checkpoint"
+        jobs.read_stream(spark, table_path(root, RAW)),
+        f"{base}/out",
+        f"{base}/checkpoint",
+        jobs.landing_span(PanelTables(spark, root).raw),
     )
-    q.awaitTermination()
+    jobs.await_without_loss(q)
     return jobs.read_landing_counts(spark, f"{base}/out")
 
 

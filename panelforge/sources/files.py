@@ -24,6 +24,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,19 +122,25 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
-def _normalise(path: str) -> str:
-    p = path.rstrip("/")
-    if "://" not in p and not p.startswith("file:"):
-        p = posixpath.normpath(p)
-    return p
+def _qualified(path: str) -> str:
+    """``path`` as scheme, host and normal path, so that all spellings of one place are equal.
+
+    A path without a scheme lies in the default file system of the session.
+    """
+    parts = urlsplit(path)
+    if not parts.scheme:
+        session = SparkSession.getActiveSession()
+        default = session._jsc.hadoopConfiguration().get("fs.defaultFS") if session else "file:///"
+        parts = urlsplit(default)._replace(path=path)
+    return f"{parts.scheme}://{parts.netloc}{posixpath.normpath('/' + parts.path.lstrip('/'))}"
 
 
 def check_output_path(output: str, inputs: Iterable[str]) -> None:
     """Reject an output path that equals or contains an input path."""
-    out = _normalise(output)
+    out = _qualified(output)
     for i in inputs:
-        src = _normalise(i)
-        if src == out or src.startswith(out + "/"):
+        src = _qualified(i)
+        if src == out or src.startswith(out.rstrip("/") + "/"):
             raise ValueError(f"output path {output!r} equals or contains input {i!r}")
 
 

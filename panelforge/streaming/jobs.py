@@ -24,9 +24,6 @@ from panelforge.sources.files import is_file
 from panelforge.operators.cleaning import MIN_YEAR, clean_observations, drop_reason
 from panelforge.operators.labels import label_by_api_code, tag_indicator
 
-# Landings arrive up to the whole history late; the history spans 2019..2026.
-DEFAULT_LATENESS = "3000 days"
-
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder (or file) as a stream, with the schema of what is there now."""
@@ -57,7 +54,7 @@ def _run(query, checkpoint: str, available_now: bool) -> StreamingQuery:
 # ------------------------------------------------------------ landing counts
 
 
-def landing_counts(raw_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def landing_counts(raw_stream: DataFrame, lateness: str) -> DataFrame:
     """Streaming aggregate of lines per (source_file, landing day).
 
     The watermark needs a zoned timestamp, so event time is ``landed_at``
@@ -75,8 +72,7 @@ def landing_counts(raw_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> D
 
 
 def start_landing_counts(
-    raw_stream: DataFrame, output: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-    available_now: bool = True,
+    raw_stream: DataFrame, output: str, checkpoint: str, lateness: str, available_now: bool = True
 ) -> StreamingQuery:
     counts = landing_counts(raw_stream, lateness).select(
         "source_file", "day", F.col("window.start").alias("window_start"), "lines"
@@ -85,6 +81,25 @@ def start_landing_counts(
     return _run(query, checkpoint, available_now)
 
 
+def landing_span(raw: DataFrame) -> str:
+    """A watermark allowance that covers every landing of ``raw``, in whatever order they stream in."""
+    first, last = raw.agg(F.min("landed_at"), F.max("landed_at")).first()
+    return f"{(last - first).days + 1 if first else 1} days"
+
+
+def await_without_loss(query: StreamingQuery) -> None:
+    """Wait for ``query`` to end; stop and fail once the watermark has dropped a row."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(5)
+        dropped = sum(
+            state["numRowsDroppedByWatermark"] for p in query.recentProgress for state in p["stateOperators"]
+        )
+        if dropped:
+            query.stop()
+            raise RuntimeError(f"{dropped} rows came later than the watermark allows; restart with a larger allowance")
+
+
 def read_landing_counts(spark: SparkSession, output: str) -> DataFrame:
     """Latest count of every (file, day, window), summed per (file, day)."""
     changes = spark.read.parquet(output)
@@ -183,8 +198,9 @@ def read_landed(spark: SparkSession, output: str) -> DataFrame:
 
 
 __all__ = [
-    "DEFAULT_LATENESS",
+    "await_without_loss",
     "landing_counts",
+    "landing_span",
     "quarantine_counts",
     "read_landed",
     "read_landing_counts",

@@ -19,11 +19,11 @@ def test_trusted_summary_runs_without_python_and_prunes_columns(spark):
     assert "ReadSchema: struct<source_file:string,country:string,date:string,value:string,landed_at:timestamp_ntz>" in plan
 
 
-def test_per_file_latest_is_an_aggregate_not_a_window(spark):
+def test_per_file_latest_is_a_small_table_not_a_window(spark):
     df = panel.current_raw_zone(spark, scale_dir("sf0.001"))
     plan = plan_of(df)
     assert "Window" not in plan
-    assert "HashAggregate" in plan
+    assert "BroadcastHashJoin" in plan
 
 
 def test_filter_on_raw_reaches_the_scan(spark):

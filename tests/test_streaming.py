@@ -34,10 +34,10 @@ def test_landing_counts_survive_restart(spark, scratch_dir):
     # First run sees two files; the restart sees all four and must not recount.
     for i, p in enumerate(parts[:2]):
         os.rename(p, f"{source}/p{i}.parquet")
-    jobs.start_landing_counts(jobs.read_stream(spark, source, 1), out, cp).awaitTermination()
+    jobs.start_landing_counts(jobs.read_stream(spark, source, 1), out, cp, "3000 days").awaitTermination()
     for i, p in enumerate(parts[2:], 2):
         os.rename(p, f"{source}/p{i}.parquet")
-    jobs.start_landing_counts(jobs.read_stream(spark, source, 1), out, cp).awaitTermination()
+    jobs.start_landing_counts(jobs.read_stream(spark, source, 1), out, cp, "3000 days").awaitTermination()
     got = rows_of(jobs.read_landing_counts(spark, out))
     con = duck_for(root)
     want = con.execute(
