@@ -197,6 +197,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
+    named, nameless = texts.filter("doc_id IS NOT NULL"), texts.filter("doc_id IS NULL")
     runs = stored(
         texts.mapInPandas(_representatives, "doc_id long, first long, last long, bucket long, whole long"), "suffix-runs"
     )
@@ -210,15 +211,16 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     settled = met.join(forms.filter("rows > 1").select("bucket", "whole"), ["bucket", "whole"])
     run = F.collect_list(F.struct("first", "last")).alias("runs")
     edges = forms.join(_repeated(forms, ["bucket"]), "bucket").select("example.*").groupBy("doc_id").agg(run)
-    starts = stored(
-        texts.join(edges, "doc_id").mapInPandas(_single_starts, "doc_id long, first long, here long, later long"),
-        "string-starts",
+    # Not stored: all joins with the texts share one shuffle of them, as long as they are in one query.
+    starts = named.join(edges, "doc_id").mapInPandas(
+        _single_starts, "doc_id long, first long, here long, later long"
     )
     singles = starts.join(_repeated(starts, ["here", "later"]), ["here", "later"])
     found = settled.select("doc_id", "first", "last").union(
         singles.select("doc_id", "first", F.col("first").alias("last"))
     )
-    return texts.join(found.groupBy("doc_id").agg(run), "doc_id", "left").mapInPandas(
+    cut = named.join(found.groupBy("doc_id").agg(run), "doc_id", "left")
+    return cut.unionByName(nameless, allowMissingColumns=True).mapInPandas(
         _without, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
     )
 
