@@ -23,30 +23,50 @@ from panelforge.llm.storage import stored, table
 WORD = r"[^\x20\x09-\x0D]+"
 #: Word classes: the most frequent words have one each, the others share the rest by ending and length.
 FREQUENT, CLASSES = 192, 256
+#: Classes are predicted in two steps of 16 choices each instead of one of 256.
+GROUP = 16
 SIDE, HIDDEN = 3, 32
 #: Positions scored at once.
-BLOCK = 8192
+BLOCK = 1024
+
+
+def _log_shares(outputs: np.ndarray) -> np.ndarray:
+    """Log-probabilities of each row of network outputs."""
+    outputs -= outputs.max(axis=1, keepdims=True)
+    return outputs - np.log(np.exp(outputs).sum(axis=1, keepdims=True))
 
 
 @dataclass
 class WindowNetwork:
-    """``tables[j, c]`` is what class c at window place j adds to the hidden layer; class 256 is "outside"."""
+    """Predicts first the group that a class belongs to, then the class within its group.
+
+    ``tables[j, c]`` is what class c at window place j adds to the hidden layer;
+    class 256 is "outside".
+    """
 
     tables: np.ndarray
-    output: np.ndarray
-    bias: np.ndarray
+    groups: np.ndarray
+    group_bias: np.ndarray
+    members: np.ndarray
+    member_bias: np.ndarray
 
     @classmethod
     def fresh(cls, seed: int = 7) -> WindowNetwork:
         draw = np.random.default_rng(seed)
+
+        def small(*shape: int) -> np.ndarray:
+            return draw.normal(0, 0.1, shape).astype(np.float32)
+
         return cls(
-            draw.normal(0, 0.1, (2 * SIDE, CLASSES + 1, HIDDEN)).astype(np.float32),
-            draw.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32),
-            np.zeros(CLASSES, np.float32),
+            small(2 * SIDE, CLASSES + 1, HIDDEN),
+            small(HIDDEN, CLASSES // GROUP),
+            np.zeros(CLASSES // GROUP, np.float32),
+            small(HIDDEN, CLASSES),
+            np.zeros((CLASSES // GROUP, GROUP), np.float32),
         )
 
     def parts(self) -> list[np.ndarray]:
-        return [self.tables, self.output, self.bias]
+        return [self.tables, self.groups, self.group_bias, self.members, self.member_bias]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts()])
@@ -59,30 +79,47 @@ class WindowNetwork:
             at += p.size
         return cls(*parts)
 
-    def predict(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities for rows of window classes."""
-        hidden = self.tables[0, windows[:, 0]]
+    def hidden(self, windows: np.ndarray) -> np.ndarray:
+        """The hidden layer for rows of window classes."""
+        total = self.tables[0, windows[:, 0]]
         for place in range(1, 2 * SIDE):
-            hidden = hidden + self.tables[place, windows[:, place]]
-        hidden = np.tanh(hidden)
-        logits = hidden @ self.output + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return hidden, logits
+            total += self.tables[place, windows[:, place]]
+        return np.tanh(total, out=total)
+
+    def predict(self, hidden: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probabilities of all groups, and of the members of the ``group`` given for each row."""
+        members = (hidden @ self.members).reshape(len(hidden), -1, GROUP)[np.arange(len(hidden)), group]
+        return _log_shares(hidden @ self.groups + self.group_bias), _log_shares(members + self.member_bias[group])
+
+    def log_likelihood(self, windows: np.ndarray, targets: np.ndarray) -> float:
+        """Summed log-probability of ``targets`` in their windows."""
+        group, member = np.divmod(targets, GROUP)
+        groups, members = self.predict(self.hidden(windows), group)
+        rows = np.arange(len(targets))
+        return float(groups[rows, group].sum(dtype=float) + members[rows, member].sum(dtype=float))
 
     def train(self, windows: np.ndarray, targets: np.ndarray, squares: list[np.ndarray], rate: float) -> None:
         """One Adagrad step; ``squares`` sums the squared gradients of each part."""
-        hidden, log_p = self.predict(windows)
-        error = np.exp(log_p)
-        error[np.arange(len(targets)), targets] -= 1
-        error /= len(targets)
-        back = (error @ self.output.T) * (1 - hidden**2)
-        tables = np.zeros_like(self.tables)
-        for place in range(2 * SIDE):
-            seen = np.zeros((len(targets), CLASSES + 1), np.float32)
-            seen[np.arange(len(targets)), windows[:, place]] = 1
-            tables[place] = seen.T @ back
-        for part, total, slope in zip(self.parts(), squares, [tables, hidden.T @ error, error.sum(0)], strict=True):
+        rows = np.arange(len(targets))
+        group, member = np.divmod(targets, GROUP)
+        hidden = self.hidden(windows)
+        group_error, own_error = (np.exp(p) / len(targets) for p in self.predict(hidden, group))
+        group_error[rows, group] -= 1 / len(targets)
+        own_error[rows, member] -= 1 / len(targets)
+        error = np.zeros((len(targets), CLASSES // GROUP, GROUP), np.float32)
+        error[rows, group] = own_error
+        flat = error.reshape(len(targets), CLASSES)
+        back = (flat @ self.members.T + group_error @ self.groups.T) * (1 - hidden**2)
+        # Sum the slopes of each table row that occurs, then move only those rows.
+        used = (windows + np.arange(2 * SIDE) * (CLASSES + 1)).ravel()
+        order = np.argsort(used, kind="stable")
+        starts = np.flatnonzero(np.diff(used[order], prepend=-1))
+        slopes, rows = np.add.reduceat(back[order // (2 * SIDE)], starts), used[order[starts]]
+        tables, total = self.tables.reshape(-1, HIDDEN), squares[0].reshape(-1, HIDDEN)
+        total[rows] += slopes**2
+        tables[rows] -= rate * slopes / (np.sqrt(total[rows]) + 1e-6)
+        dense = [hidden.T @ group_error, group_error.sum(0), hidden.T @ flat, error.sum(0)]
+        for part, total, slope in zip(self.parts()[1:], squares[1:], dense, strict=True):
             total += slope**2
             part -= rate * slope / (np.sqrt(total) + 1e-6)
 
@@ -180,7 +217,7 @@ def score_classes(classes: DataFrame, network: WindowNetwork) -> DataFrame:
         row, words = _padded([document])
         blocks = (words[i : i + BLOCK] for i in range(0, len(words), BLOCK))
         return float(
-            sum(network.predict(row[at[:, None] + AROUND])[1][np.arange(len(at)), row[at]].sum(dtype=float) for at in blocks)
+            sum(network.log_likelihood(row[at[:, None] + AROUND], row[at]) for at in blocks)
         )
 
     @F.pandas_udf("double")
