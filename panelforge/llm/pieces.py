@@ -34,7 +34,7 @@ from panelforge.llm.storage import table
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 #: Encoded words that a process remembers between batches, and characters per batch of texts.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 BATCH_CHARS = 4_000_000
 #: Per vocabulary, the words and neighbouring pieces that this process has worked out so far.
 MEMORY: dict[str, tuple[dict[str, tuple[int, ...]], dict[tuple[str, str], bool]]] = {}
@@ -85,7 +85,7 @@ class Vocabulary:
     def fits(self, before: str, piece: str) -> bool:
         """Whether ``piece`` stays whole after ``before``, or at the start of a word if that is empty."""
         known = self.memory[1]
-        if len(known) > 200_000:
+        if len(known) > 100_000:
             known.clear()
         fit = known[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return fit
