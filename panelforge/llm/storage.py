@@ -1,4 +1,4 @@
-"""Intermediate tables of the corpus operators, kept where every executor can read them."""
+"""Where the corpus operators read their tables and keep intermediate ones."""
 
 from __future__ import annotations
 
@@ -6,18 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelforge.workspace import run_folder
+from panelforge.workspace import stored
 
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a new folder below the checkpoint folder and read back.
-
-    This cuts the lineage: a lost executor costs only the tasks it ran, and
-    Spark plans what follows with the table's measured size.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "table"]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
