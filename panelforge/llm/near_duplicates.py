@@ -4,9 +4,14 @@ One hash per five-word shingle is enough: the hash range is cut into bins and
 the smallest hash of each bin is one MinHash value.  Empty bins borrow from a
 filled bin drawn by a fixed random order, the same for all documents.  Documents
 that agree on a band of bins share a bucket, and each bucket proposes a star of
-links around its smallest document instead of all pairs.  Every proposed link is
-confirmed on the full shingle sets.  Buckets that still hold several groups then
-propose stars around newly drawn centres, until a turn finds no further link.
+links instead of all pairs.  Its centre is the document that meets most others,
+which in a family of copies is the text that they all come from.  Every proposed
+link is confirmed on the full shingle sets.
+
+Texts written from one template share buckets without being near-duplicates, and
+a star can miss the pairs among them.  Buckets that still hold several groups are
+therefore split by two further bands, and these small buckets propose stars
+around newly drawn centres until a turn finds no further link.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ _DRAW = np.random.default_rng(11)
 LENDERS = np.argsort(_DRAW.random((BINS, BINS)), axis=1)
 FACTORS = _DRAW.integers(1 << 62, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BAND_SEEDS = _DRAW.integers(1, 1 << 63, BANDS, dtype=np.uint64)
+#: The bands that split a bucket further: each band with two others, at every distance around the circle.
+TRIPLES = np.array([[i, (i + d) % BANDS, (i + 2 * d) % BANDS] for d in range(1, BANDS // 2) for i in range(BANDS)])
 
 
 class WordHashes(dict):
@@ -100,6 +107,19 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "hashes": [shingles(t, known).tobytes() for t in batch["text"]]})
 
 
+def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each document, one hash per triple of bands whose buckets it lists."""
+    for batch in batches:
+        keys = []
+        for places in batch["places"]:
+            values, listed = np.zeros(BANDS, np.uint64), np.zeros(BANDS, bool)
+            for place in places:
+                values[place["band"]], listed[place["band"]] = place["bucket"] % (1 << 64), True
+            triples = values[TRIPLES[listed[TRIPLES].all(axis=1)]]
+            keys.append(_mixed((triples * FACTORS[:3]).sum(axis=1, dtype=np.uint64)).view(np.int64))
+        yield batch[["doc_id", "n_shingles"]].assign(buckets=keys)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs(a, b)`` whose shingle sets share ``percent`` of their union."""
 
@@ -142,22 +162,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         ),
         "copies",
     )
-    members = copies.filter("doc_id = first_id").select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
-    crowded = stored(members.join(centres.filter("last > centre").drop("last"), "bucket").distinct(), "buckets")
+    members = copies.filter("doc_id = first_id").select(
+        "doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket")
+    ).distinct()
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    crowded = stored(members.join(sizes, "bucket"), "buckets")
 
     involved = crowded.select("doc_id").distinct()
     sets = stored(
         docs.select("doc_id", "text").join(involved, "doc_id").mapInPandas(_shingle_sets, "doc_id long, hashes binary").distinct(),
         "shingle-sets",
     )
-    star = crowded.filter("doc_id > centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    found = stored(_confirmed(star, sets, percent), "star-links")
-    links, turn = found, 0
-    while not found.isEmpty():
+    found = stored(_confirmed(_star_around_best_known(crowded), sets, percent), "star-links")
+    links, turn, small = found, 0, None
+    while turn == 0 or not found.isEmpty():
         turn += 1
         groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-        proposed = _star_between_groups(crowded.join(groups, "doc_id", "left"), turn, percent)
+        if small is None:
+            small = stored(_small_buckets(crowded, groups), "small-buckets")
+        proposed = _star_between_groups(small.join(groups, "doc_id", "left"), turn, percent)
         found = stored(_confirmed(proposed, sets, percent), "star-links")
         links = links.union(found)
 
@@ -172,6 +195,42 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def _star_around_best_known(members: DataFrame) -> DataFrame:
+    """Pairs of each bucket's members with the one whose buckets hold most documents."""
+    known = members.groupBy("doc_id").agg(F.sum("size").alias("known"))
+    best = F.min(F.struct(-F.col("known"), "doc_id")).alias("best")
+    centres = members.join(known, "doc_id").groupBy("bucket").agg(best).select("bucket", F.col("best.doc_id").alias("centre"))
+    return (
+        members.join(centres, "bucket")
+        .filter("doc_id <> centre")
+        .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b"))
+        .distinct()
+    )
+
+
+def _small_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Buckets by three bands, for documents in buckets whose members belong to several groups.
+
+    Buckets of two are left out: their star compared all they hold.
+    """
+    component = F.coalesce("component", "doc_id")
+    open_buckets = (
+        members.filter("size > 2")
+        .join(groups, "doc_id", "left")
+        .groupBy("bucket")
+        .agg(F.min(component).alias("first"), F.max(component).alias("last"))
+        .filter("first < last")
+        .select("bucket")
+    )
+    places = (
+        members.join(open_buckets, "bucket")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.collect_list(F.struct("band", "bucket")).alias("places"))
+    )
+    split = places.mapInPandas(_split, "doc_id long, n_shingles long, buckets array<long>")
+    return split.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+
+
 def _star_between_groups(members: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs to confirm in buckets whose members still belong to several groups.
 

@@ -57,3 +57,26 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame([*chain, *star, (7, 7), (None, 3), (101, 100)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 5 for i in [5, *range(200, 260)]}
+
+
+def test_copies_linked_only_through_their_common_original_are_one_group(spark):
+    draw, rows = random.Random(4), []
+    original = words(70, 300)
+    for copy in range(120):
+        text = list(original)
+        for at in draw.sample(range(5, 295), 6):
+            text[at] = f"changed{copy}x{at}"
+        rows.append((copy, " ".join(text)))
+    rows.append((120, " ".join(original)))
+    assert {r["component_id"] for r in near_duplicates(documents(spark, rows), percent=80).collect()} == {0}
+
+
+def test_near_copies_among_many_texts_of_one_template(spark):
+    template, rows = words(71, 200), []
+    for letter in range(200):
+        own = words(1000 + letter, 50)
+        rows.append((letter, " ".join(template + own)))
+        if letter % 4 == 0:
+            rows.append((1000 + letter, " ".join([*template, *own[:-2], "other", "ending"])))
+    found = near_duplicates(documents(spark, rows), percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 1000 for i, _ in rows}
