@@ -228,7 +228,11 @@ def _small_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("band", "bucket")).alias("places"))
     )
     split = places.mapInPandas(_split, "doc_id long, n_shingles long, buckets array<long>")
-    return split.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    buckets = split.join(groups, "doc_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component"), F.explode("buckets").alias("bucket")
+    )
+    mixed = buckets.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    return buckets.drop("component").join(mixed.filter("first < last").select("bucket"), "bucket")
 
 
 def _star_between_groups(members: DataFrame, turn: int, percent: int) -> DataFrame:
