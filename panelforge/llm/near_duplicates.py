@@ -9,9 +9,9 @@ which in a family of copies is the text that they all come from.  Every proposed
 link is confirmed on the full shingle sets.
 
 Texts written from one template share buckets without being near-duplicates, and
-a star can miss the pairs among them.  Buckets that still hold several groups are
-therefore split by two further bands, and these small buckets propose stars
-around newly drawn centres until a turn finds no further link.
+a star can miss the pairs among them.  All documents in buckets that still hold
+several groups are therefore joined on their rarest shingles: two sets that are
+alike enough can't differ in all of those, so this step misses no pair.
 """
 
 from __future__ import annotations
@@ -38,8 +38,10 @@ _DRAW = np.random.default_rng(11)
 LENDERS = np.argsort(_DRAW.random((BINS, BINS)), axis=1)
 FACTORS = _DRAW.integers(1 << 62, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BAND_SEEDS = _DRAW.integers(1, 1 << 63, BANDS, dtype=np.uint64)
-#: The bands that split a bucket further: each band with two others, at every distance around the circle.
-TRIPLES = np.array([[i, (i + d) % BANDS, (i + 2 * d) % BANDS] for d in range(1, BANDS // 2) for i in range(BANDS)])
+#: Shingles are counted in this many slots; slots only decide which shingles count as rare.
+SLOT_BITS, SLOT_PARTS = 20, 1024
+#: Lowest set size of each size class; sizes within a class differ by 3 percent at most.
+CLASS_SIZES = np.unique(np.ceil(1.03 ** np.arange(1_000)).astype(np.int64))
 
 
 class WordHashes(dict):
@@ -107,17 +109,74 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "hashes": [shingles(t, known).tobytes() for t in batch["text"]]})
 
 
-def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each document, one hash per triple of bands whose buckets it lists."""
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many shingles of one task's documents fall into each slot, cut into parts."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
-        keys = []
-        for places in batch["places"]:
-            values, listed = np.zeros(BANDS, np.uint64), np.zeros(BANDS, bool)
-            for place in places:
-                values[place["band"]], listed[place["band"]] = place["bucket"] % (1 << 64), True
-            triples = values[TRIPLES[listed[TRIPLES].all(axis=1)]]
-            keys.append(_mixed((triples * FACTORS[:3]).sum(axis=1, dtype=np.uint64)).view(np.int64))
-        yield batch[["doc_id", "n_shingles"]].assign(buckets=keys)
+        for hashes in batch["hashes"]:
+            np.add.at(counts, _slots(np.frombuffer(hashes, np.uint64)), 1)
+    parts = [(i, part.tobytes()) for i, part in enumerate(np.split(counts, SLOT_PARTS)) if part.any()]
+    yield pd.DataFrame(parts, columns=["part", "counts"])
+
+
+def _add_counts(parts: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(counts, np.int64) for counts in parts["counts"])
+    return pd.DataFrame({"part": parts["part"].iloc[:1], "counts": [total.tobytes()]})
+
+
+def _slot_counts(sets: DataFrame) -> np.ndarray:
+    """Shingles of all ``sets(hashes)`` per slot."""
+    schema = "part int, counts binary"
+    counts = np.zeros((SLOT_PARTS, (1 << SLOT_BITS) // SLOT_PARTS), np.int64)
+    for row in sets.select("hashes").mapInPandas(_count_slots, schema).groupBy("part").applyInPandas(_add_counts, schema).collect():
+        counts[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    return counts.ravel()
+
+
+def rare_keys(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two sets share one if they share ``percent`` of their union, and the place of each.
+
+    Sets of n and m shingles are alike if they share at least
+    c = percent * (n + m) / (100 + percent), so they have one of their first
+    n - c + 1 and m - c + 1 shingles in common, in whatever order all sets are
+    sorted.  Rarest first makes few others meet.  The size classes of both sets
+    are part of the key, as c depends on them.
+    """
+    n = len(hashes)
+    seen = counts[_slots(hashes)]
+    order = np.lexsort((hashes, seen))
+    # Nobody else has a shingle that is alone in its slot.
+    shared = seen[order] > 1
+    ranked = hashes[order]
+    least, most = -(-percent * n // 100), 100 * n // percent
+    own, first, last = np.searchsorted(CLASS_SIZES, [n, least, most], "right") - 1
+    keys, places = [], []
+    for other in range(first, last + 1):
+        common = -(-percent * (n + max(least, int(CLASS_SIZES[other]))) // (100 + percent))
+        at = np.flatnonzero(shared[: n - common + 1])
+        pair = _mixed(np.array([min(own, other) << 32 | max(own, other)], np.uint64))
+        keys.append(_mixed(ranked[at] ^ pair))
+        places.append(at)
+    return np.concatenate(keys), np.concatenate(places)
+
+
+def _keyed(counts: np.ndarray, percent: int):
+    """A function that lists the rare keys of each document."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, component, hashes in zip(batch["doc_id"], batch["component"], batch["hashes"], strict=True):
+                hashes = np.frombuffer(hashes, np.uint64)
+                keys, places = rare_keys(hashes, counts, percent)
+                yield pd.DataFrame(
+                    {"key": keys.view(np.int64), "doc_id": doc_id, "component": component, "size": len(hashes), "place": places}
+                )
+
+    return run
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -174,15 +233,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         "shingle-sets",
     )
     found = stored(_confirmed(_star_around_best_known(crowded), sets, percent), "star-links")
-    links, turn, small = found, 0, None
-    while turn == 0 or not found.isEmpty():
-        turn += 1
-        groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-        if small is None:
-            small = stored(_small_buckets(crowded, groups), "small-buckets")
-        proposed = _star_between_groups(small.join(groups, "doc_id", "left"), turn, percent)
-        found = stored(_confirmed(proposed, sets, percent), "star-links")
-        links = links.union(found)
+    groups = connected_components(found).select(F.col("node").alias("doc_id"), "component")
+    unsettled = stored(_in_mixed_buckets(crowded, groups).join(sets, "doc_id"), "unsettled-sets")
+    missed = stored(_confirmed(_alike_in_rare_shingles(unsettled, percent), sets, percent), "further-links")
+    links = found.union(missed)
 
     equal = copies.filter("doc_id > first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     components = connected_components(links.union(equal))
@@ -208,57 +262,42 @@ def _star_around_best_known(members: DataFrame) -> DataFrame:
     )
 
 
-def _small_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Buckets by three bands, for documents in buckets whose members belong to several groups.
+def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc_id and component of the documents in buckets whose members belong to several groups.
 
     Buckets of two are left out: their star compared all they hold.
     """
-    component = F.coalesce("component", "doc_id")
-    open_buckets = (
-        members.filter("size > 2")
-        .join(groups, "doc_id", "left")
-        .groupBy("bucket")
-        .agg(F.min(component).alias("first"), F.max(component).alias("last"))
-        .filter("first < last")
-        .select("bucket")
-    )
-    places = (
-        members.join(open_buckets, "bucket")
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.collect_list(F.struct("band", "bucket")).alias("places"))
-    )
-    split = places.mapInPandas(_split, "doc_id long, n_shingles long, buckets array<long>")
-    buckets = split.join(groups, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component"), F.explode("buckets").alias("bucket")
+    placed = members.filter("size > 2").join(groups, "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = buckets.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    return buckets.drop("component").join(mixed.filter("first < last").select("bucket"), "bucket")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    return placed.join(mixed.filter("first < last").select("bucket"), "bucket").select("doc_id", "component").distinct()
 
 
-def _star_between_groups(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs to confirm in buckets whose members still belong to several groups.
+def _alike_in_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``sets(doc_id, component, hashes)`` of different components that may be alike.
 
-    Each bucket draws a new centre, another one in every turn, and proposes a
-    link from it to each member of another group, unless the sizes of their sets
-    rule it out.
+    No pair that shares ``percent`` of its union is left out.  Keys that many
+    documents have are spread over several tasks.
     """
-    members = members.select(
-        "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
-    )
-    drawn = F.struct(F.xxhash64(F.lit(turn), "bucket", "doc_id"), "doc_id", "n_shingles", "component")
-    centres = members.groupBy("bucket").agg(
-        F.min(drawn).alias("centre"), F.min("component").alias("first"), F.max("component").alias("last")
+    keyed = stored(
+        sets.select("doc_id", "component", "hashes").mapInPandas(
+            _keyed(_slot_counts(sets), percent), "key long, doc_id long, component long, size long, place long"
+        ),
+        "rare-shingles",
     )
-    pairs = members.join(centres.filter("first < last").drop("first", "last"), "bucket").filter(
-        (F.col("component") != F.col("centre.component"))
-        & (
-            100 * F.least("n_shingles", "centre.n_shingles")
-            >= percent * F.greatest("n_shingles", "centre.n_shingles")
-        )
+    mixed = keyed.groupBy("key").agg(
+        F.ceil(F.sqrt(F.count(F.lit(1))) / 8).alias("shares"), F.min("component").alias("first"), F.max("component").alias("last")
     )
-    return pairs.select(
-        F.greatest("doc_id", "centre.doc_id").alias("a"), F.least("doc_id", "centre.doc_id").alias("b")
-    ).distinct()
+    spread = keyed.join(mixed.filter("first < last").select("key", "shares"), "key")
+    left = spread.withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares")).alias("l")
+    right = spread.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).alias("r")
+    # What both sets have from their first common shingle on must be enough.
+    rest = F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
+    may_be_alike = (100 + percent) * rest >= percent * (F.col("l.size") + F.col("r.size"))
+    met = (F.col("l.key") == F.col("r.key")) & (F.col("l.share") == F.col("r.share"))
+    apart = (F.col("l.doc_id") > F.col("r.doc_id")) & (F.col("l.component") != F.col("r.component"))
+    return left.join(right, met & apart & may_be_alike).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

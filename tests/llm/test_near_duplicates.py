@@ -80,3 +80,14 @@ def test_near_copies_among_many_texts_of_one_template(spark):
             rows.append((1000 + letter, " ".join([*template, *own[:-2], "other", "ending"])))
     found = near_duplicates(documents(spark, rows), percent=85).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 1000 for i, _ in rows}
+
+
+def test_near_copies_among_forms_just_below_the_limit(spark):
+    form, rows = words(72, 459), []
+    for number in range(1500):
+        own = words(5000 + number, 45)
+        rows.append((number, " ".join(form + own)))
+        if number % 15 == 0:
+            rows.append((10_000 + number, " ".join([*form, *own[:12], *words(9000 + number, 33)])))
+    found = near_duplicates(documents(spark, rows), percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 10_000 for i, _ in rows}
