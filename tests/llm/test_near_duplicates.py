@@ -1,7 +1,7 @@
 import random
 
 from panelforge.llm.components import connected_components
-from panelforge.llm.near_duplicates import near_duplicates, without_near_duplicates
+from panelforge.llm.near_duplicates import WordHashes, band_hashes, near_duplicates, shingles, without_near_duplicates
 from tests.llm.rows import documents, words
 
 
@@ -91,3 +91,18 @@ def test_near_copies_among_forms_just_below_the_limit(spark):
             rows.append((10_000 + number, " ".join([*form, *own[:12], *words(9000 + number, 33)])))
     found = near_duplicates(documents(spark, rows), percent=85).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 10_000 for i, _ in rows}
+
+
+def test_near_copies_that_share_one_or_two_crowded_buckets(spark):
+    form, rows, hashes, seed = words(73, 442), [], WordHashes(), 0
+    for number in range(300):
+        rows.append((number, " ".join(form + words(20_000 + number, 62))))
+    while len(rows) < 316:
+        seed += 1
+        own = words(30_000 + seed, 62)
+        pair = [" ".join(form + own), " ".join([*form, *own[:12], *words(60_000 + seed, 50)])]
+        first, second = (band_hashes(shingles(text, hashes)) for text in pair)
+        if 1 <= (first == second).sum() <= 2:
+            rows += enumerate(pair, len(rows))
+    found = near_duplicates(documents(spark, rows), percent=80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i if i < 300 else i - i % 2 for i, _ in rows}
