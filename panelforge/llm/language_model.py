@@ -3,13 +3,16 @@
 A small network reads a window of word classes left and right of a masked
 position and predicts the class there.  It is trained in numpy on masked
 positions of every document: tasks train copies on their own documents and the
-copies are averaged, weighted by positions, after each pass.  A document's score is
+copies are averaged, weighted by positions, after each pass.  Frequent words have
+a class of their own; the probability of any other word is that of its class times
+the word's share of the class, counted over all documents.  A document's score is
 its pseudo-log-likelihood, the sum of the log-probabilities of all its words.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -124,28 +127,62 @@ class WindowNetwork:
             part -= rate * slope / (np.sqrt(total) + 1e-6)
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> dict[str, int]:
-    """Class numbers of the most frequent lower-case words, counted over all documents."""
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """How often each lower-case word occurs in all documents: word, count."""
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT)
+    return words.groupBy("word").count()
+
+
+def most_frequent(counts: DataFrame) -> dict[str, int]:
+    """Class numbers of the most frequent words in ``counts(word, count)``."""
+    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT)
     return {row["word"]: i for i, row in enumerate(top.collect())}
 
 
+def frequent_words(docs: DataFrame, text: str = "text") -> dict[str, int]:
+    """Class numbers of the most frequent lower-case words, counted over all documents."""
+    return most_frequent(word_counts(docs, text))
+
+
+def _shared_class(word: bytes) -> int:
+    """The class of a word that has none of its own."""
+    return FREQUENT + (5 * word[-1] + len(word)) % (CLASSES - FREQUENT)
+
+
+def class_sizes(counts: DataFrame, frequent: dict[str, int]) -> np.ndarray:
+    """Occurrences of all words of each shared class, and one more for all unseen words; 1 for the other classes."""
+
+    @F.pandas_udf("int")
+    def shared_class(words: pd.Series) -> pd.Series:
+        return words.map(lambda w: -1 if w in frequent else _shared_class(w.encode())).astype("int32")
+
+    sizes = np.ones(CLASSES)
+    for row in counts.groupBy(shared_class("word").alias("class")).agg(F.sum("count").alias("size")).collect():
+        if row["class"] >= 0:
+            sizes[row["class"]] += row["size"]
+    return sizes
+
+
 def word_classes(docs: DataFrame, frequent: dict[str, int], text: str = "text") -> DataFrame:
-    """``docs(doc_id, text)`` as ``doc_id, classes``: one byte per word."""
-    shared = CLASSES - FREQUENT
+    """``docs(doc_id, text)`` as ``doc_id, classes, rarer, times``.
 
+    ``classes`` has one byte per word; ``rarer`` lists the distinct words without
+    a class of their own and ``times`` how often each occurs.
+    """
     numbers = {word.encode(): i for word, i in frequent.items()}
 
-    def classify(value: str | None) -> bytes:
+    def classify(value: str | None) -> tuple[bytes, list[str], list[int]]:
         words = (value or "").encode().split()
-        return bytes(numbers[w] if w in numbers else FREQUENT + (5 * w[-1] + len(w)) % shared for w in words)
+        rarer = Counter(w for w in words if w not in numbers)
+        shared = {w: _shared_class(w) for w in rarer}
+        classes = bytes(numbers[w] if w in numbers else shared[w] for w in words)
+        return classes, [w.decode() for w in rarer], list(rarer.values())
 
-    @F.pandas_udf("binary")
-    def classes(texts: pd.Series) -> pd.Series:
-        return texts.map(classify)
+    @F.pandas_udf("classes binary, rarer array<string>, times array<long>")
+    def classes(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([classify(t) for t in texts], columns=["classes", "rarer", "times"])
 
-    return docs.select("doc_id", classes(F.lower(text)).alias("classes"))
+    return docs.select("doc_id", classes(F.lower(text)).alias("words")).select("doc_id", "words.*")
 
 
 def _padded(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -210,8 +247,11 @@ def train_network(
     return network
 
 
-def score_classes(classes: DataFrame, network: WindowNetwork) -> DataFrame:
-    """``classes(doc_id, classes)`` as doc_id, n_words, log_likelihood (0 without words) and its mean per word."""
+def score_classes(classes: DataFrame, network: WindowNetwork, *keep: str) -> DataFrame:
+    """``classes(doc_id, classes)`` as doc_id, n_words, log_likelihood (0 without words) and its mean per word.
+
+    Only the classes of the words are scored.  Columns named in ``keep`` stay.
+    """
 
     def total(document: bytes) -> float:
         row, words = _padded([document])
@@ -225,13 +265,44 @@ def score_classes(classes: DataFrame, network: WindowNetwork) -> DataFrame:
         return documents.map(total).astype(float)
 
     scored = classes.select(
-        "doc_id", F.length("classes").cast("long").alias("n_words"), log_likelihood("classes").alias("log_likelihood")
+        *keep, "doc_id", F.length("classes").cast("long").alias("n_words"), log_likelihood("classes").alias("log_likelihood")
     )
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
 
 
+def score_words(classes: DataFrame, network: WindowNetwork, counts: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """Like ``score_classes``, with the share that each word has in its class.
+
+    ``classes(row, doc_id, classes, rarer, times)`` has a different ``row`` for each
+    document.  A word that occurs c times in ``counts(word, count)`` has the share
+    c / size of its class; a word that doesn't occur there counts as if it did once.
+    """
+    logs = np.log(sizes)
+
+    @F.pandas_udf("double")
+    def log_sizes(documents: pd.Series) -> pd.Series:
+        return documents.map(lambda d: logs[np.frombuffer(d, np.uint8)].sum()).astype(float)
+
+    # Words that occur once add log 1 = 0.
+    known = counts.filter("count > 1").select("word", F.log("count").alias("log_count"))
+    words = classes.select("row", F.inline(F.arrays_zip("rarer", "times"))).withColumnRenamed("rarer", "word")
+    log_counts = words.join(known, "word").groupBy("row").agg(F.sum(F.col("times") * F.col("log_count")).alias("log_counts"))
+    own = classes.select("row", log_sizes("classes").alias("log_sizes"))
+    shares = own.join(log_counts, "row", "left").select(
+        "row", (F.coalesce("log_counts", F.lit(0.0)) - F.col("log_sizes")).alias("log_shares")
+    )
+    scored = score_classes(classes, network, "row").join(shares, "row")
+    total = F.col("log_likelihood") + F.col("log_shares")
+    return scored.select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.try_divide(total, "n_words").alias("mean_log_likelihood")
+    )
+
+
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a network trained on all of them."""
     docs = table(spark, root, "documents")
-    classes = stored(word_classes(docs, frequent_words(docs)), "word-classes")
-    return score_classes(classes, train_network(classes))
+    counts = stored(word_counts(docs), "word-counts")
+    frequent = most_frequent(counts)
+    numbered = word_classes(docs, frequent).withColumn("row", F.monotonically_increasing_id())
+    classes = stored(numbered, "word-classes")
+    return score_words(classes, train_network(classes), counts, class_sizes(counts, frequent))

@@ -1,6 +1,7 @@
+import math
 import random
 
-from panelforge.llm.language_model import frequent_words, score_classes, train_network, word_classes
+from panelforge.llm.language_model import frequent_words, score_classes, scored_documents, train_network, word_classes
 from tests.llm.rows import documents
 
 #: A made-up language in which every word tells its neighbours.
@@ -29,3 +30,13 @@ def test_unseen_ordered_texts_score_above_shuffled_ones(spark):
 def test_empty_table(spark):
     classes = word_classes(documents(spark, []), {})
     assert score_classes(classes, train_network(classes)).count() == 0
+
+
+def test_rarer_words_count_by_their_share_of_their_class(spark, scratch_dir):
+    # Made-up words: 200 fill the classes of single words; "zaab" and "zbbb" share one class.
+    common = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, common) for i in range(20)] + [(20 + i, "w1 zaab w2") for i in range(7)] + [(30, "w1 zbbb w2"), (31, None)]
+    documents(spark, rows).write.parquet(f"{scratch_dir}/documents.parquet")
+    score = {r["doc_id"]: r["log_likelihood"] for r in scored_documents(spark, scratch_dir).collect()}
+    assert len(score) == len(rows) and score[31] == 0
+    assert math.isclose(score[20] - score[30], math.log(7), abs_tol=1e-4)
