@@ -195,7 +195,7 @@ def _padded(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 AROUND = np.array([*range(-SIDE, 0), *range(1, SIDE + 1)])
 
 
-def _train_pass(network: WindowNetwork, mask_every: int, turn: int, batch: int, rate: float):
+def _train_pass(network: WindowNetwork, passes: int, turn: int, batch: int, rate: float):
     """A function that trains a copy of ``network`` on the documents of one task."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,7 +204,7 @@ def _train_pass(network: WindowNetwork, mask_every: int, turn: int, batch: int,
         trained = 0
         for frame in batches:
             row, words = _padded(frame["classes"].tolist())
-            masked = np.random.default_rng(turn).permutation(words[turn % mask_every :: mask_every])
+            masked = np.random.default_rng(turn).permutation(words[turn::passes])
             for start in range(0, len(masked), batch):
                 at = masked[start : start + batch]
                 own.train(row[at[:, None] + AROUND], row[at], squares, rate)
@@ -227,9 +227,9 @@ def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def train_network(
-    classes: DataFrame, passes: int = 3, mask_every: int = 8, batch: int = 256, rate: float = 0.1
+    classes: DataFrame, passes: int = 3, batch: int = 256, rate: float = 0.1
 ) -> WindowNetwork:
-    """Train on ``classes(classes)``; each pass masks another one in ``mask_every`` words of every document.
+    """Train on ``classes(classes)``; each pass masks another share of the words, and all passes together every word.
 
     The copies of the network are averaged in two steps, so that no task
     receives more than about the square root of their number.
@@ -238,7 +238,7 @@ def train_network(
     data = classes.select("classes")
     groups = math.isqrt(data.rdd.getNumPartitions()) + 1
     for turn in range(passes):
-        copies = data.mapInPandas(_train_pass(network, mask_every, turn, batch, rate), schema)
+        copies = data.mapInPandas(_train_pass(network, passes, turn, batch, rate), schema)
         averaged = copies.repartition(groups).mapInPandas(_average, schema).coalesce(1).mapInPandas(_average, schema)
         found = averaged.first()
         if found is None:

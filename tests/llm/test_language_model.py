@@ -40,3 +40,9 @@ def test_rarer_words_count_by_their_share_of_their_class(spark, scratch_dir):
     score = {r["doc_id"]: r["log_likelihood"] for r in scored_documents(spark, scratch_dir).collect()}
     assert len(score) == len(rows) and score[31] == 0
     assert math.isclose(score[20] - score[30], math.log(7), abs_tol=1e-4)
+
+
+def test_every_word_place_is_learned(spark):
+    docs = documents(spark, [(i, "one two three four five six seven eight") for i in range(4000)])
+    classes = word_classes(docs, frequent_words(docs))
+    assert score_classes(classes, train_network(classes)).first()["mean_log_likelihood"] > -0.5
