@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.llm.arrow import batches_of, rows_of
+
 RELABEL, DELETE, INSERT, CUT_SHORT = 1, 2, 5, 5
 #: What a conversation may be after the turns so far: nothing yet, or its last turn's role.
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -125,15 +127,8 @@ def _streamed(turns: DataFrame, one: Callable[[Iterator[tuple]], Iterator[tuple]
         if first is None:
             return
         schema = pa.schema({"conv_id": first.schema.field(0).type} | columns)
-        rows = (
-            row
-            for batch in itertools.chain([first], batches)
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)
-        )
-        results = ((key, *result) for key, members in itertools.groupby(rows, lambda row: row[0]) for result in one(members))
-        while chunk := list(itertools.islice(results, 1000)):
-            arrays = [pa.array(values, kind) for values, kind in zip(zip(*chunk, strict=True), schema.types, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+        groups = itertools.groupby(rows_of(itertools.chain([first], batches)), lambda row: row[0])
+        yield from batches_of(((key, *result) for key, members in groups for result in one(members)), schema)
 
     return turns.mapInArrow(run, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {ddl}")
 
