@@ -13,7 +13,6 @@ pair meets in exactly one part.  Parts that hold too many words are halved again
 from __future__ import annotations
 
 import itertools
-import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -82,7 +81,9 @@ def acceptor(words: list[str]) -> list[tuple[bool, dict[str, int]]]:
 
     before = ""
     for word in words:
-        shared = len(os.path.commonprefix((before, word)))
+        shared = 0
+        while shared < len(before) and before[shared] == word[shared : shared + 1]:
+            shared += 1
         close(shared)
         path += [[False, {}] for _ in word[shared:]]
         path[-1][0] = True
