@@ -9,6 +9,7 @@ observations themselves.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ from panelforge.plans.reference_sql import (
     year_sql,
 )
 from panelforge.sources.tables import PanelTables
-from panelforge.workspace import stored
+from panelforge.workspace import run_folder, stored
 
 RAW_COLUMNS = (
     "batch_id",
@@ -177,17 +178,56 @@ def _usable_all_landings(tables: PanelTables) -> DataFrame:
 
 
 def latest_revision_per_year(spark: SparkSession, root: str) -> DataFrame:
-    """Per series and year, the value of the most recent landing that supplied one.
+    """Per series and year, the value of the most recent landing that supplied one."""
+    table = RevisionTable(spark, run_folder(spark, "revisions"))
+    table.merge(_usable_all_landings(PanelTables(spark, root)))
+    return table.read().drop("line_no")
 
-    The landings are merged into the keyed table in two parts, the later half of
-    each file's first, as when older landings arrive late.
+
+def latest_revisions(tables: PanelTables) -> DataFrame:
+    """``indicator, country, year, value, landed_at, line_no`` of the most recent landings."""
+    return merge_revisions(None, _usable_all_landings(tables))
+
+
+class RevisionTable:
+    """The latest value of every series and year, kept at ``path`` between runs.
+
+    ``merge`` takes the lines of new landings, in whatever order they arrive.  It
+    writes the merged table as a new version, so that readers and a merge that is
+    broken off never disturb the version before.
     """
-    usable = _usable_all_landings(PanelTables(spark, root))
-    middle = usable.select(F.expr("percentile_approx(landed_at, 0.5)")).first()[0]
-    late = F.col("landed_at") < F.lit(str(middle)).cast("timestamp_ntz")
-    newer = stored(merge_revisions(None, usable.where(~late)), "revisions")
-    merged = stored(merge_revisions(newer, usable.where(late)), "revisions")
-    return merged.drop("line_no")
+
+    SCHEMA = "indicator string, country string, year int, value double, landed_at timestamp_ntz, line_no int"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _version(self) -> int:
+        """The newest version, 0 before the first merge."""
+        try:
+            versions = self.spark.read.schema("version int").parquet(f"{self.path}/versions")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+        return versions.agg(F.max("version")).first()[0] or 0
+
+    def read(self) -> DataFrame:
+        """The newest version; no rows before the first merge."""
+        version = self._version()
+        if not version:
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/data-{version}")
+
+    def merge(self, lines: DataFrame) -> None:
+        """Merge ``lines(indicator, country, year, value, landed_at, line_no)``."""
+        version = self._version()
+        known = self.read() if version else None
+        merge_revisions(known, lines).write.mode("overwrite").parquet(f"{self.path}/data-{version + 1}")
+        # The new version counts once it is listed.
+        self.spark.range(version + 1, version + 2).select(F.col("id").cast("int").alias("version")).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.path}/versions")
 
 
 def merge_revisions(known: DataFrame | None, lines: DataFrame) -> DataFrame:

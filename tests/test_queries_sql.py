@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelforge.plans import analytics, catalog, extract, history, panel, refresh, streams, zones
+from panelforge.plans import analytics, catalog, economics, extract, history, panel, refresh, streams, zones
 from tests.compare import assert_same_bag, rows_of
 from tests.conftest import duck_for, scale_dir
 
@@ -74,6 +74,10 @@ CASES = {
     "country_coverage_per_year": (analytics.country_coverage_per_year, analytics.COUNTRY_COVERAGE_PER_YEAR_SQL),
     "as_of_snapshot": (history.as_of_snapshot, history.AS_OF_SNAPSHOT_SQL),
     "summary_diff_between_times": (history.summary_diff_between_times, history.SUMMARY_DIFF_BETWEEN_TIMES_SQL),
+    "revision_history": (history.revision_history, history.REVISION_HISTORY_SQL),
+    "forecast_backtest": (history.forecast_backtest, history.FORECAST_BACKTEST_SQL),
+    "constant_price_values": (economics.constant_price_values, economics.CONSTANT_PRICE_VALUES_SQL),
+    "fixed_effects_regression": (economics.fixed_effects_regression, economics.FIXED_EFFECTS_REGRESSION_SQL),
     "stream_landing_counts": (streams.stream_landing_counts, streams.STREAM_LANDING_COUNTS_SQL),
     "stream_series_summary": (streams.stream_series_summary, streams.STREAM_SERIES_SUMMARY_SQL),
     "stream_quarantine_counts": (streams.stream_quarantine_counts, streams.STREAM_QUARANTINE_COUNTS_SQL),
@@ -127,6 +131,10 @@ ODD_CASES = [
     "country_name_normalization",
     "unfinished_run_landings",
     "summary_diff_between_times",
+    "revision_history",
+    "forecast_backtest",
+    "constant_price_values",
+    "fixed_effects_regression",
 ]
 
 
