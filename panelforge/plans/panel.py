@@ -142,19 +142,15 @@ def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str, min_year: int = MIN_YEAR) -> DataFrame:
-    """Current raw lines that the trusted zone drops, stored with the first rule each fails."""
-    current = latest_landing(PanelTables(spark, root).raw)
-    dropped = current.select(
-        "batch_id",
-        "source_file",
-        "line_no",
-        "landed_at",
-        "country",
-        "date",
-        "value",
-        drop_reason(min_year).alias("reason"),
-    ).where(F.col("reason").isNotNull())
-    return stored(dropped, "quarantine")
+    """Current raw lines that the trusted zone drops, stored beside it with the first rule each fails."""
+    columns = ["batch_id", "source_file", "line_no", "landed_at", "country", "date", "value"]
+    current = latest_landing(PanelTables(spark, root).raw).select(columns)
+    return stored(quarantined(current, min_year), "zones", "quarantine")
+
+
+def quarantined(lines: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """The raw ``lines`` that the trusted zone drops, with ``reason``, the first rule each fails."""
+    return lines.withColumn("reason", drop_reason(min_year)).where(F.col("reason").isNotNull())
 
 
 def annual_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ Conventions shared by every reader and writer:
 
 from __future__ import annotations
 
+import csv
 import logging
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
@@ -135,6 +136,15 @@ def _qualified(path: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{posixpath.normpath('/' + parts.path.lstrip('/'))}"
 
 
+def rename(spark: SparkSession, source: str, target: str) -> str:
+    """Give the file ``source`` the path ``target`` in the same file system; returns that path."""
+    fs, old = _jvm_path(spark, source)
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if not fs.rename(old, new):
+        raise RuntimeError(f"could not rename {source} to {target}")
+    return new.toString()
+
+
 def check_output_path(output: str, inputs: Iterable[str]) -> None:
     """Reject an output path that equals or contains an input path."""
     out = _qualified(output)
@@ -155,12 +165,42 @@ def literal_path(path: str) -> str:
     return "".join("\\" + ch if ch in GLOB_CHARACTERS else ch for ch in path)
 
 
+def header_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names in the first line of a CSV file, or of the first file with data in a folder.
+
+    Only that line is read.  None if there is no header, or names are blank or
+    occur twice, which Spark resolves by rules of its own.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for file in [path] if is_file(spark, path) else list_files(spark, path):
+        fs, hpath = _jvm_path(spark, file)
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
+        stream = fs.open(hpath)
+        reader = jvm.java.io.BufferedReader(
+            jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        )
+        try:
+            line = reader.readLine()
+        finally:
+            reader.close()
+        if line:
+            names = next(csv.reader([line.removeprefix("\ufeff")]))
+            distinct = {name.lower() for name in names}
+            return names if len(distinct) == len(names) and "" not in distinct else None
+    return None
+
+
 def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """One CSV file or folder, every column as text, empty fields as null.
 
+    The header is read here, so that planning many files starts no Spark job for each.
     ``multi_line`` allows quoted line breaks at the cost of one task per file.
     """
-    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line).csv(literal_path(path))
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
+    names = None if multi_line else header_columns(spark, path)
+    if names:
+        reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    return reader.csv(literal_path(path))
 
 
 def tag_source(df: DataFrame, label: str, col: str = "indicator") -> DataFrame:
@@ -310,15 +350,19 @@ def write_trusted(df: DataFrame, path: str, keys: Sequence[str] = SERIES_KEYS) -
 
 
 def read_trusted(
-    spark: SparkSession, path: str, schema: T.StructType = TRUSTED_SCHEMA
+    spark: SparkSession, path: str, schema: T.StructType = TRUSTED_SCHEMA, indicator: str | None = None
 ) -> DataFrame:
-    """The trusted zone with both series keys recovered as text."""
-    return (
+    """The trusted zone with both series keys recovered as text.
+
+    With ``indicator``, only the directories of that indicator are read.
+    """
+    zone = (
         spark.read.schema(schema)
         .option("basePath", path)
         .parquet(path)
         .select("indicator", "country", *[f.name for f in schema.fields if f.name not in SERIES_KEYS])
     )
+    return zone if indicator is None else zone.where(F.col("indicator") == indicator)
 
 
 # ------------------------------------------------------------ refined zone
@@ -345,11 +389,7 @@ def write_single_json(df: DataFrame, path: str, file_name: str | None = None) ->
         raise RuntimeError(f"expected one JSON file in {path}, found {len(parts)}")
     if not file_name:
         return parts[0]
-    fs, src = _jvm_path(df.sparkSession, parts[0])
-    target = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{file_name}")
-    if not fs.rename(src, target):
-        raise RuntimeError(f"could not rename {parts[0]} to {file_name}")
-    return target.toString()
+    return rename(df.sparkSession, parts[0], f"{path.rstrip('/')}/{file_name}")
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = SUMMARY_SCHEMA) -> DataFrame:

@@ -39,12 +39,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a new folder below the checkpoint root and read back.
+def stored(df: DataFrame, job: str, name: str = "") -> DataFrame:
+    """``df`` written to a new folder below the checkpoint root, or to ``name`` in it, and read back.
 
     This cuts the lineage: a lost executor costs only the tasks it ran, and
     Spark plans what follows with the table's measured size.
     """
-    path = run_folder(df.sparkSession, job)
+    path = f"{run_folder(df.sparkSession, job)}/{name}".rstrip("/")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,10 +7,12 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelforge.plans import zones
 from panelforge.sources import files
 from panelforge.sources.files import Source
+from tests.conftest import scale_dir
 
 # Made-up landed files: stale labels, reordered headers, junk values and a side file.
 RATES = """country,date,value,indicator
@@ -94,6 +96,46 @@ def test_hand_computed_summary(spark, landed):
     assert os.path.isdir(out["csv"])
 
 
+def test_planning_many_files_starts_no_job(spark, landed):
+    base, root, sources = landed
+    spark.sparkContext.setJobGroup("headers", "reading headers")
+    try:
+        union, _ = files.load_sources(spark, sources)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert union.count() == 15
+
+
+@pytest.mark.parametrize("header", ['"a ""b""",c,é', "\ufeffa,b,c", "a,,c", "a,A,b", "x"])
+def test_headers_read_as_spark_reads_them(spark, scratch_dir, header):
+    with open(f"{scratch_dir}/[1].csv", "w", encoding="utf-8") as f:
+        f.write(f"{header}\n1,,3\n")
+    path = files.literal_path(f"{scratch_dir}/[1].csv")
+    want = spark.read.options(**files.CSV_READ_OPTIONS).csv(path)
+    got = files.read_csv(spark, f"{scratch_dir}/[1].csv")
+    assert got.columns == want.columns and got.collect() == want.collect()
+
+
+def test_dropped_lines_lie_beside_the_zone(spark, landed):
+    base, root, sources = landed
+    union, _ = files.load_sources(spark, sources)
+    zones.raw_to_trusted_job(union, f"{base}/z/trusted", [root], quarantine_path=f"{base}/z/quarantine")
+    dropped = spark.read.parquet(f"{base}/z/quarantine")
+    assert dropped.count() == 15 - files.read_trusted(spark, f"{base}/z/trusted").count()
+    assert dropped.filter("reason IS NULL").isEmpty()
+
+
+def test_scan_of_one_indicator(spark):
+    root = scale_dir("sf0.001")
+    whole = zones.partitioned_parquet_scan(spark, root)
+    name = whole.first().indicator
+    part = zones.partitioned_parquet_scan(spark, root, name)
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "(indicator#" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert part.count() == whole.filter(F.col("indicator") == name).count() > 0
+
+
 def test_source_order_does_not_change_summary(spark, landed):
     base, root, sources = landed
     a, _ = files.load_sources(spark, sources)

@@ -28,7 +28,7 @@ CASES = {
     "union_by_name": (zones.union_by_name, zones.UNION_BY_NAME_SQL),
     "raw_to_trusted": (zones.raw_to_trusted, zones.RAW_TO_TRUSTED_SQL),
     "trusted_to_refined": (zones.trusted_to_refined, zones.TRUSTED_SUMMARY_SQL),
-    "partitioned_parquet_sink": (zones.partitioned_parquet_sink, zones.RAW_TO_TRUSTED_SQL),
+    "partitioned_parquet_scan": (zones.partitioned_parquet_scan, zones.RAW_TO_TRUSTED_SQL),
     "summary_csv_sink": (zones.summary_csv_sink, zones.TRUSTED_SUMMARY_SQL),
     "single_json_sink": (zones.single_json_sink, zones.TRUSTED_SUMMARY_SQL),
     "zone_sql_checks": (zones.zone_sql_checks, zones.ZONE_SQL_CHECKS_SQL),
