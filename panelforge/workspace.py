@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Where ``stored`` put each table that is still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -47,4 +50,18 @@ def stored(df: DataFrame, job: str, name: str = "") -> DataFrame:
     """
     path = f"{run_folder(df.sparkSession, job)}/{name}".rstrip("/")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned; nothing may read it any more.
+
+    Tables that come from elsewhere are left alone.
+    """
+    path = _folders.pop(table, None)
+    if path:
+        sc = table.sparkSession.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
