@@ -39,7 +39,7 @@ FOLD = str.maketrans({x: a for a, like in HOMOGLYPHS.items() for x in like} | DI
 INNER_SIGN = re.compile(r"(?<=[^\W_])[@$!](?=[^\W_])")
 WORD = re.compile(r"[^\W_]+")
 #: The word next to a match, one blank away.
-BEFORE, AFTER = re.compile(r"[^\W_]+ \Z"), re.compile(r" [^\W_]+")
+BEFORE, AFTER = re.compile(r"(?<![^\W_])[^\W_]+ \Z"), re.compile(r" [^\W_]+")
 
 
 def fold(text: str | None) -> str:
@@ -127,7 +127,7 @@ def _phrases(lexicon: Lexicon):
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 folded = fold(text)
                 for start, end in lexicon.hits(folded):
-                    before, after = BEFORE.search(folded, max(0, start - 64), start), AFTER.match(folded, end)
+                    before, after = BEFORE.search(folded, folded.rfind(" ", 0, max(start - 1, 0)) + 1, start), AFTER.match(folded, end)
                     rows += [(folded[before.start() : end], toxic)] if before else []
                     rows += [(folded[start : after.end()], toxic)] if after else []
             yield pd.DataFrame(rows, columns=["phrase", "toxic"])
@@ -135,21 +135,18 @@ def _phrases(lexicon: Lexicon):
     return around_hits
 
 
-def learn_lexicon(
-    labelled: DataFrame,
-    min_contexts: int = 4,
-    min_weight: float = 2.5,
-    max_words: int = 5_000,
-    max_exceptions: int = 5_000,
-) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, min_contexts: int = 4, min_weight: float = 2.5) -> Lexicon:
     """Learn a lexicon from ``labelled(text, toxic)``, toxic being 0 or 1; rows with a null label don't count.
 
     A word's weight is the log of how much more often it occurs in toxic texts.
     Occurrences between the same two neighbours count once, so copied texts
     don't turn their own vocabulary into insults.  Two-word phrases around a
-    lexicon word that occur in harmless texts only become exceptions.  The
-    driver receives at most ``max_words`` words, ``max_exceptions`` phrases and
-    one number per labelled row: pass a bounded sample.
+    lexicon word that occur in harmless texts only become exceptions.
+
+    Null and empty texts have no words, and repeated rows add nothing to a word's
+    weight.  An empty table gives an empty lexicon.  The driver receives the words
+    and phrases seen ``min_contexts`` times and one number per labelled row: pass a
+    bounded sample.
     """
     labelled = labelled.filter("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
     contexts = (
@@ -165,8 +162,6 @@ def learn_lexicon(
     chosen = (
         counts.withColumn("weight", F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5)) - usual)
         .filter((F.col("bad") >= min_contexts) & (F.col("weight") >= min_weight))
-        .orderBy(F.desc(F.col("bad") * F.col("weight")), "word")
-        .limit(max_words)
     )
     lexicon = Lexicon({r["word"]: r["weight"] for r in chosen.collect()})
     phrases = (
@@ -174,8 +169,6 @@ def learn_lexicon(
         .groupBy("phrase")
         .agg(F.max("toxic").alias("toxic"), F.count(F.lit(1)).alias("seen"))
         .filter((F.col("toxic") == 0) & (F.col("seen") >= min_contexts))
-        .orderBy(F.desc("seen"), "phrase")
-        .limit(max_exceptions)
     )
     lexicon = Lexicon(lexicon.weights, frozenset(r["phrase"] for r in phrases.collect()))
 

@@ -52,3 +52,13 @@ def test_no_labels(spark):
     assert lexicon.weights == {}
     score = spark.createDataFrame([("x",)], "text string").select(toxicity_score(F.col("text"), lexicon)).first()[0]
     assert 0 <= score <= 1
+
+
+def test_a_long_word_before_a_hit_is_read_whole(spark):
+    # Made-up words: "zork" is an insult unless it follows one very long name.
+    name = "longname" * 20
+    rows = [(f"w{i} zork v{i}", 1) for i in range(30)] + [(f"x{i} {name} zork y{i}", 0) for i in range(5)]
+    rows += [(f"a{i} b{i} c{i}", 0) for i in range(300)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"), min_weight=1.0)
+    assert fold(f"{name} zork") in lexicon.exceptions
+    assert lexicon.strength(f"so {name} zork") == 0 < lexicon.strength("so zork")
