@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from panelforge.llm.components import connected_components
-from panelforge.llm.storage import stored, table
+from panelforge.llm.storage import discard, stored, table
 
 SHINGLE_WORDS = 5
 #: 24 bands of 5 bins miss a pair of similarity 0.8 once in 10,000 times, one of 0.85 once in a million.
@@ -40,8 +40,6 @@ FACTORS = _DRAW.integers(1 << 62, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.
 BAND_SEEDS = _DRAW.integers(1, 1 << 63, BANDS, dtype=np.uint64)
 #: Shingles are counted in this many slots; slots only decide which shingles count as rare.
 SLOT_BITS, SLOT_PARTS = 20, 1024
-#: Lowest set size of each size class; sizes within a class differ by 3 percent at most.
-CLASS_SIZES = np.unique(np.ceil(1.03 ** np.arange(1_000)).astype(np.int64))
 
 
 class WordHashes(dict):
@@ -138,13 +136,13 @@ def _slot_counts(sets: DataFrame) -> np.ndarray:
 
 
 def rare_keys(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which two sets share one if they share ``percent`` of their union, and the place of each.
+    """Shingles of which two sets share one if they share ``percent`` of their union, and the place of each.
 
     Sets of n and m shingles are alike if they share at least
     c = percent * (n + m) / (100 + percent), so they have one of their first
     n - c + 1 and m - c + 1 shingles in common, in whatever order all sets are
-    sorted.  Rarest first makes few others meet.  The size classes of both sets
-    are part of the key, as c depends on them.
+    sorted.  Rarest first makes few others meet.  Listed are those for the
+    smallest set that can be alike; the places tell which are too many for others.
     """
     n = len(hashes)
     seen = counts[_slots(hashes)]
@@ -152,16 +150,10 @@ def rare_keys(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.
     # Nobody else has a shingle that is alone in its slot.
     shared = seen[order] > 1
     ranked = hashes[order]
-    least, most = -(-percent * n // 100), 100 * n // percent
-    own, first, last = np.searchsorted(CLASS_SIZES, [n, least, most], "right") - 1
-    keys, places = [], []
-    for other in range(first, last + 1):
-        common = -(-percent * (n + max(least, int(CLASS_SIZES[other]))) // (100 + percent))
-        at = np.flatnonzero(shared[: n - common + 1])
-        pair = _mixed(np.array([min(own, other) << 32 | max(own, other)], np.uint64))
-        keys.append(_mixed(ranked[at] ^ pair))
-        places.append(at)
-    return np.concatenate(keys), np.concatenate(places)
+    least = -(-percent * n // 100)
+    common = -(-percent * (n + least) // (100 + percent))
+    places = np.flatnonzero(shared[: n - common + 1])
+    return ranked[places], places
 
 
 def _keyed(counts: np.ndarray, percent: int):
@@ -235,7 +227,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = stored(_confirmed(_star_around_best_known(crowded), sets, percent), "star-links")
     groups = connected_components(found).select(F.col("node").alias("doc_id"), "component")
     unsettled = stored(_in_mixed_buckets(crowded, groups).join(sets, "doc_id"), "unsettled-sets")
+    discard(crowded)
     missed = stored(_confirmed(_alike_in_rare_shingles(unsettled, percent), sets, percent), "further-links")
+    discard(sets)
+    discard(unsettled)
     links = found.union(missed)
 
     equal = copies.filter("doc_id > first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
