@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelforge.workspace import stored
+from panelforge.workspace import discard, stored
 
-__all__ = ["stored", "table"]
+__all__ = ["discard", "stored", "table"]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
