@@ -30,7 +30,7 @@ FREQUENT, CLASSES = 192, 256
 GROUP = 16
 SIDE, HIDDEN = 3, 32
 #: Positions scored at once.
-BLOCK = 1024
+BLOCK = 512
 
 
 def _log_shares(outputs: np.ndarray) -> np.ndarray:
@@ -39,6 +39,15 @@ def _log_shares(outputs: np.ndarray) -> np.ndarray:
     return outputs - np.log(np.exp(outputs).sum(axis=1, keepdims=True))
 
 
+def _slices(group: np.ndarray) -> list[tuple[slice, slice]]:
+    """For each group, the rows that ask for it and the classes in it; ``group`` is in ascending order.
+
+    Products of one group at a time are small, so that BLAS starts no threads for them.
+    """
+    edges = np.searchsorted(group, np.arange(CLASSES // GROUP + 1)).tolist()
+    return [(slice(a, b), slice(i * GROUP, (i + 1) * GROUP)) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
+
+
 @dataclass
 class WindowNetwork:
     """Predicts first the group that a class belongs to, then the class within its group.
@@ -90,29 +99,33 @@ class WindowNetwork:
         return np.tanh(total, out=total)
 
     def predict(self, hidden: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probabilities of all groups, and of the members of the ``group`` given for each row."""
-        members = (hidden @ self.members).reshape(len(hidden), -1, GROUP)[np.arange(len(hidden)), group]
+        """Log-probabilities of all groups, and of the members of each row's ``group``, which is in ascending order."""
+        members = np.concatenate([hidden[rows] @ self.members[:, own] for rows, own in _slices(group)])
         return _log_shares(hidden @ self.groups + self.group_bias), _log_shares(members + self.member_bias[group])
 
-    def log_likelihood(self, windows: np.ndarray, targets: np.ndarray) -> float:
-        """Summed log-probability of ``targets`` in their windows."""
-        group, member = np.divmod(targets, GROUP)
-        groups, members = self.predict(self.hidden(windows), group)
-        rows = np.arange(len(targets))
-        return float(groups[rows, group].sum(dtype=float) + members[rows, member].sum(dtype=float))
+    def log_likelihoods(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log-probability of each of the ``targets`` in its window."""
+        order = np.argsort(targets, kind="stable")
+        group, member = np.divmod(targets[order], GROUP)
+        groups, members = self.predict(self.hidden(windows[order]), group)
+        rows, result = np.arange(len(targets)), np.empty(len(targets))
+        result[order] = groups[rows, group] + members[rows, member]
+        return result
 
     def train(self, windows: np.ndarray, targets: np.ndarray, squares: list[np.ndarray], rate: float) -> None:
         """One Adagrad step; ``squares`` sums the squared gradients of each part."""
-        rows = np.arange(len(targets))
+        order = np.argsort(targets, kind="stable")
+        windows, targets, rows = windows[order], targets[order], np.arange(len(targets))
         group, member = np.divmod(targets, GROUP)
         hidden = self.hidden(windows)
         group_error, own_error = (np.exp(p) / len(targets) for p in self.predict(hidden, group))
         group_error[rows, group] -= 1 / len(targets)
         own_error[rows, member] -= 1 / len(targets)
-        error = np.zeros((len(targets), CLASSES // GROUP, GROUP), np.float32)
-        error[rows, group] = own_error
-        flat = error.reshape(len(targets), CLASSES)
-        back = (flat @ self.members.T + group_error @ self.groups.T) * (1 - hidden**2)
+        parts = _slices(group)
+        back = np.concatenate([own_error[rows] @ self.members[:, own].T for rows, own in parts])
+        back = (back + group_error @ self.groups.T) * (1 - hidden**2)
+        member_slopes = np.hstack([hidden[rows].T @ own_error[rows] for rows, _ in parts])
+        bias_slopes = np.stack([own_error[rows].sum(0) for rows, _ in parts])
         # Sum the slopes of each table row that occurs, then move only those rows.
         used = (windows + np.arange(2 * SIDE) * (CLASSES + 1)).ravel()
         order = np.argsort(used, kind="stable")
@@ -121,7 +134,7 @@ class WindowNetwork:
         tables, total = self.tables.reshape(-1, HIDDEN), squares[0].reshape(-1, HIDDEN)
         total[rows] += slopes**2
         tables[rows] -= rate * slopes / (np.sqrt(total[rows]) + 1e-6)
-        dense = [hidden.T @ group_error, group_error.sum(0), hidden.T @ flat, error.sum(0)]
+        dense = [hidden.T @ group_error, group_error.sum(0), member_slopes, bias_slopes]
         for part, total, slope in zip(self.parts()[1:], squares[1:], dense, strict=True):
             total += slope**2
             part -= rate * slope / (np.sqrt(total) + 1e-6)
@@ -227,7 +240,7 @@ def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def train_network(
-    classes: DataFrame, passes: int = 3, batch: int = 256, rate: float = 0.1
+    classes: DataFrame, passes: int = 3, batch: int = 512, rate: float = 0.1
 ) -> WindowNetwork:
     """Train on ``classes(classes)``; each pass masks another share of the words, and all passes together every word.
 
@@ -247,22 +260,29 @@ def train_network(
     return network
 
 
+def document_scores(network: WindowNetwork, documents: list[bytes]) -> np.ndarray:
+    """Summed log-probability of all words of each document, given by its word classes."""
+    row, words = _padded(documents)
+    owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+    scores = np.zeros(len(documents))
+    for start in range(0, len(words), BLOCK):
+        at = words[start : start + BLOCK]
+        values = network.log_likelihoods(row[at[:, None] + AROUND], row[at])
+        first = owner[start]
+        sums = np.bincount(owner[start : start + BLOCK] - first, values)
+        scores[first : first + len(sums)] += sums
+    return scores
+
+
 def score_classes(classes: DataFrame, network: WindowNetwork, *keep: str) -> DataFrame:
     """``classes(doc_id, classes)`` as doc_id, n_words, log_likelihood (0 without words) and its mean per word.
 
     Only the classes of the words are scored.  Columns named in ``keep`` stay.
     """
 
-    def total(document: bytes) -> float:
-        row, words = _padded([document])
-        blocks = (words[i : i + BLOCK] for i in range(0, len(words), BLOCK))
-        return float(
-            sum(network.log_likelihood(row[at[:, None] + AROUND], row[at]) for at in blocks)
-        )
-
     @F.pandas_udf("double")
     def log_likelihood(documents: pd.Series) -> pd.Series:
-        return documents.map(total).astype(float)
+        return pd.Series(document_scores(network, documents.tolist()), dtype=float)
 
     scored = classes.select(
         *keep, "doc_id", F.length("classes").cast("long").alias("n_words"), log_likelihood("classes").alias("log_likelihood")

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.storage import stored, table
+from panelforge.llm.storage import discard, stored, table
 
 #: Length of a repeated string, of the buckets that represent it, and of the initial buckets, in bytes.
 REPEAT, BUCKET, GRAM = 400, 256, 8
@@ -202,6 +202,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         texts.mapInPandas(_representatives, "doc_id long, first long, last long, bucket long, whole long"), "suffix-runs"
     )
     met = stored(runs.join(_repeated(runs, ["bucket"]), "bucket"), "shared-buckets")
+    discard(runs)
     forms = stored(
         met.groupBy("bucket", "whole").agg(
             F.count(F.lit(1)).alias("rows"), F.min(F.struct("doc_id", "first", "last")).alias("example")

@@ -1,7 +1,20 @@
 import math
 import random
 
-from panelforge.llm.language_model import frequent_words, score_classes, scored_documents, train_network, word_classes
+import numpy as np
+
+from panelforge.llm.language_model import (
+    CLASSES,
+    GROUP,
+    SIDE,
+    WindowNetwork,
+    document_scores,
+    frequent_words,
+    score_classes,
+    scored_documents,
+    train_network,
+    word_classes,
+)
 from tests.llm.rows import documents
 
 #: A made-up language in which every word tells its neighbours.
@@ -46,3 +59,24 @@ def test_every_word_place_is_learned(spark):
     docs = documents(spark, [(i, "one two three four five six seven eight") for i in range(4000)])
     classes = word_classes(docs, frequent_words(docs))
     assert score_classes(classes, train_network(classes)).first()["mean_log_likelihood"] > -0.5
+
+
+def test_network_equals_a_plain_statement():
+    draw = np.random.default_rng(1)
+    network = WindowNetwork.fresh()
+    network.member_bias += draw.normal(size=network.member_bias.shape).astype(np.float32)
+    documents = [draw.integers(0, CLASSES, n, dtype=np.uint8).tobytes() for n in (3, 0, 1300, 1)]
+
+    def plain(document):
+        padded, total = [CLASSES] * SIDE + list(document) + [CLASSES] * SIDE, 0.0
+        for at, target in enumerate(document, SIDE):
+            window = padded[at - SIDE : at] + padded[at + 1 : at + 1 + SIDE]
+            hidden = np.tanh(sum(network.tables[place, c] for place, c in enumerate(window)))
+            groups = np.exp(hidden @ network.groups + network.group_bias)
+            own = slice(target // GROUP * GROUP, (target // GROUP + 1) * GROUP)
+            members = np.exp(hidden @ network.members[:, own] + network.member_bias[target // GROUP])
+            total += math.log(groups[target // GROUP] / groups.sum() * members[target % GROUP] / members.sum())
+        return total
+
+    assert np.allclose(document_scores(network, documents), [plain(d) for d in documents], rtol=1e-4)
+    assert document_scores(network, []).tolist() == []
