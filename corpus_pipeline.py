@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept.  ``run`` writes every
 stage's result before the next one reads it, so a lost executor or a restart
 never goes back further than one stage.
+
+Null, empty and very long texts pass through every stage; null texts stay null
+until they are tokenized.  Columns beyond those of the documents stay as they are.
+An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -23,13 +27,19 @@ TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the lexicon, learned from this corpus' labels, doesn't find toxic."""
+    """Documents that the lexicon, learned from this corpus' labels, doesn't find toxic.
+
+    Texts without words are never toxic.  Repeated rows share one verdict.
+    """
     lexicon = learn_lexicon(labelled_sample(docs, table(spark, sf_dir, "labels")))
     return docs.filter(toxicity_score(F.col("text"), lexicon) < TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80 percent of its five-word shingles."""
+    """One document of each group that shares at least 80 percent of its five-word shingles.
+
+    The smallest doc_id stays.  Texts without words have no duplicates; of rows with equal doc_id one stays.
+    """
     return without_near_duplicates(docs)
 
 
