@@ -214,3 +214,16 @@ def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
         "token_ids",
         decoded(F.col("token_ids"), vocabulary).eqNullSafe(F.col("text")).alias("round_trip"),
     )
+
+
+def document_tokens(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """doc_id, token_ids and round_trip of every document; both are null for null texts.
+
+    ``round_trip`` tells whether decoding the ids gives exactly the text.  Only texts that
+    hold the model's own mark for blanks don't come back.
+    """
+    vocabulary = Vocabulary.load(model or default_model())
+    docs = encode_texts(table(spark, root, "documents").select("doc_id", "text"), vocabulary)
+    return docs.select(
+        "doc_id", "token_ids", (decoded(F.col("token_ids"), vocabulary) == F.col("text")).alias("round_trip")
+    )

@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from panelforge.llm.pieces import Vocabulary, decoded, default_model, encode_texts
+from panelforge.llm.pieces import Vocabulary, decoded, default_model, document_tokens, encode_texts
 from tests.llm.rows import documents, words
 
 ODD = ["", " ", "  two  blanks ", " " * 33 + "x", "tab\tline\n\nend\n", "é 漢字 🙂", "<s> </s> <0x0A> <unk>", "a" * 300, "x\x00y"]
@@ -35,3 +35,10 @@ def test_round_trip_of_a_table(spark, vocabulary):
     assert all(r["text"] == r["back"] for r in back)
     assert all((r["token_ids"] is None) == (r["text"] is None) for r in back)
     assert encode_texts(documents(spark, []), vocabulary).count() == 0
+
+
+def test_document_tokens(spark, vocabulary, scratch_dir):
+    documents(spark, [(1, "a b"), (2, "a▁b"), (3, ""), (4, None)]).write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = {r.doc_id: (r.token_ids, r.round_trip) for r in document_tokens(spark, scratch_dir).collect()}
+    same = vocabulary.encode(["a b"]).to_pylist()[0]
+    assert rows == {1: (same, True), 2: (same, False), 3: ([], True), 4: (None, None)}
