@@ -1,48 +1,57 @@
-"""Merkle-tree fingerprints of documents: sections over paragraphs over word blocks.
+"""Merkle-tree fingerprints of documents: sections over paragraphs over word pairs.
 
 The root says whether two texts are equal.  Where it differs, comparing the
-branches downwards locates the edited sections and paragraphs, and the word
-blocks at the bottom say how much of the text is shared.
+branches downwards locates the edited sections and paragraphs, and the pairs of
+neighbouring words at the bottom say how much of the text is shared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from collections.abc import Collection
 
-from panelforge.llm.storage import table
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: A section ends after a blank line and a paragraph after a line feed; both keep their separators.
 SECTION_END = r"(?<=\n\n)"
 PARAGRAPH_END = r"(?<=\n)"
-#: Up to two words with the white space around them.
-BLOCK = r"\s*(?:\S+\s*){1,2}"
-#: Documents per slice when looking up each document's neighbour.
-SLICE_ROWS = 4_000
+#: Words keep the white space after them.
+WORD_START = r"(?<=\s)(?=\S)"
 
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of ``text`` (null: empty) as struct(root, sections[hash, paragraphs[]], blocks[]).
+    """The tree of ``text`` (null: empty): an array of sections[hash, paragraphs[hash, pairs[]]].
 
     Every character lies in exactly one paragraph, so different texts have
     different roots.  An empty text has one empty section.
     """
-    sections = F.transform(
-        F.split(F.coalesce(text, F.lit("")), SECTION_END),
-        lambda section: F.transform(F.split(section, PARAGRAPH_END), lambda p: F.sha2(p, 256)),
-    )
-    hashed = F.transform(
-        sections, lambda ps: F.struct(F.sha2(F.concat_ws(",", ps), 256).alias("hash"), ps.alias("paragraphs"))
-    )
-    blocks = F.transform(
-        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(BLOCK), F.lit(0)), lambda b: F.xxhash64(b)
-    )
-    return F.struct(hashed.alias("sections"), blocks.alias("blocks"))
+
+    def paragraphs(section: Column) -> Column:
+        split = F.transform(
+            F.split(section, PARAGRAPH_END),
+            lambda p: F.struct(
+                F.sha2(p, 256).alias("hash"), F.when(p == "", F.array()).otherwise(F.split(p, WORD_START)).alias("words")
+            ),
+        )
+        return F.transform(split, lambda p: F.struct(p["hash"], _pairs(p["words"]).alias("pairs")))
+
+    sections = F.transform(F.split(F.coalesce(text, F.lit("")), SECTION_END), paragraphs)
+    return F.transform(sections, lambda ps: F.struct(_joined(ps).alias("hash"), ps.alias("paragraphs")))
+
+
+def _pairs(words: Column) -> Column:
+    """A number for each word with the one after it; the last word stands alone."""
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.xxhash64(word, following))
+
+
+def _joined(branches: Column) -> Column:
+    """The hash above ``branches``."""
+    return F.sha2(F.concat_ws(",", branches["hash"]), 256)
 
 
 def root(tree: Column) -> Column:
     """The hash at the top of a tree, a lower-case hex string."""
-    return F.sha2(F.concat_ws(",", F.transform(tree["sections"], lambda s: s["hash"])), 256)
+    return _joined(tree)
 
 
 def edited_paragraphs(old: Column, new: Column) -> Column:
@@ -57,7 +66,7 @@ def edited_paragraphs(old: Column, new: Column) -> Column:
         places = F.transform(
             pairs,
             lambda p, j: F.struct(
-                i.alias("section"), j.alias("paragraph"), p["a"].eqNullSafe(p["b"]).alias("same")
+                i.alias("section"), j.alias("paragraph"), p["a"]["hash"].eqNullSafe(p["b"]["hash"]).alias("same")
             ),
         )
         return F.transform(
@@ -65,7 +74,7 @@ def edited_paragraphs(old: Column, new: Column) -> Column:
         )
 
     nothing = F.array().cast("array<struct<section:int,paragraph:int>>")
-    branches = F.arrays_zip(old["sections"].alias("old"), new["sections"].alias("new"))
+    branches = F.arrays_zip(old.alias("old"), new.alias("new"))
     return F.flatten(
         F.transform(
             branches,
@@ -77,82 +86,37 @@ def edited_paragraphs(old: Column, new: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of word blocks that two trees have in common, from 0 to 1.
+    """Share of word pairs that two trees have in common, from 0 to 1.
 
-    The larger of two shares counts: distinct blocks found anywhere (robust to
-    insertions) and blocks equal at the same place (right for repetitive texts).
-    Texts with equal roots have likeness 1.
+    The larger of two shares counts: distinct pairs found anywhere, which hardly
+    changes when words are put in or taken out, and pairs equal at the same
+    place, which is right for texts that repeat themselves.  Texts with equal
+    roots have likeness 1.
     """
-    left, right = a["blocks"], b["blocks"]
+    left, right = (F.flatten(F.flatten(tree["paragraphs"])["pairs"]) for tree in (a, b))
     common = 2 * F.size(F.array_intersect(left, right))
-    anywhere = common / (F.size(F.array_distinct(left)) + F.size(F.array_distinct(right)))
+    anywhere = common / F.greatest(F.size(F.array_distinct(left)) + F.size(F.array_distinct(right)), F.lit(1))
     in_place = F.size(F.filter(F.zip_with(left, right, lambda x, y: x == y), lambda same: same))
-    aligned = in_place / F.greatest(F.size(left), F.size(right))
-    shared = F.coalesce(F.greatest(anywhere, aligned), F.lit(0.0))
-    return F.when(a["sections"] == b["sections"], 1.0).otherwise(shared)
+    aligned = in_place / F.greatest(F.size(left), F.size(right), F.lit(1))
+    return F.when(a["hash"] == b["hash"], 1.0).otherwise(F.greatest(anywhere, aligned))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text)`` with ``next_text``: the text of the next smaller doc_id.
+def compare_versions(texts: DataFrame, versions: Collection[str], text: str = "text") -> DataFrame:
+    """``texts`` with the fingerprint of column ``text`` and a comparison with each column in ``versions``.
 
-    The smallest id is followed by the largest.  Null texts count as empty.  Ids
-    are cut into slices of about equal id ranges; each slice is sorted on its
-    own and closed by a copy of the next slice's first document, so neighbours
-    meet without a global sort.
+    Adds ``fingerprint``, and for a version ``v`` its ``v_fingerprint``, its likeness
+    ``near_v`` (0 to 1) and the paragraphs ``v_edits`` in which it differs.  Null texts
+    count as empty and repeated rows are kept; columns of ``texts`` with the names
+    of added ones are replaced.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    low, high = low or 0, high or 0
-    width = max(1, (high - low + 1) * SLICE_ROWS // max(rows, 1))
-    sliced = docs.select(
-        F.floor((F.coalesce("doc_id", F.lit(low)) - low) / width).alias("slice"),
-        F.lit(False).alias("guard"),
-        "doc_id",
-        "text",
-    )
-    down = Window.partitionBy(F.lit(1)).orderBy(F.desc("slice"))
-    firsts = sliced.groupBy("slice").agg(F.max("doc_id").alias("first_id"))
-    above = firsts.select(
-        F.coalesce(F.lag("slice").over(down), F.min("slice").over(Window.partitionBy(F.lit(1)))).alias("closes"),
-        "first_id",
-    )
-    guards = docs.join(above, F.col("doc_id") == F.col("first_id")).select(
-        F.col("closes").alias("slice"), F.lit(True).alias("guard"), "doc_id", "text"
-    )
-    order = Window.partitionBy("slice").orderBy("guard", F.desc("doc_id"), "text")
-    return (
-        sliced.unionByName(guards)
-        .withColumn("next_text", F.lead("text").over(order))
-        .filter(~F.col("guard"))
-        .select("doc_id", "text", "next_text")
-    )
-
-
-def document_fingerprints(spark: SparkSession, root_dir: str) -> DataFrame:
-    """Fingerprint each document and an edit of it, and compare it with the edit and the next document.
-
-    The edit replaces the second half of a text by the beginning of the next
-    document, so its likeness shows how well a half-changed text is recognised.
-    """
-    pairs = with_next_text(table(spark, root_dir, "documents"))
-    n = F.length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    trees = pairs.select(
-        "doc_id",
-        n.cast("long").alias("n_chars"),
-        F.sha2(edited, 256).alias("edited_sha256"),
-        merkle_tree(F.col("text")).alias("own"),
-        merkle_tree(edited).alias("edited"),
-        merkle_tree(F.col("next_text")).alias("next"),
-    )
-    own, changed, following = F.col("own"), F.col("edited"), F.col("next")
-    return trees.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        root(own).alias("fingerprint"),
-        root(changed).alias("edited_fingerprint"),
-        likeness(own, changed).alias("near_edited"),
-        likeness(own, following).alias("near_next"),
-    )
+    trees = texts.withColumns({f"_tree_{name}": merkle_tree(F.col(name)) for name in (text, *versions)})
+    own = F.col(f"_tree_{text}")
+    added = {"fingerprint": root(own)}
+    for name in versions:
+        other = F.col(f"_tree_{name}")
+        added |= {
+            f"{name}_fingerprint": root(other),
+            f"near_{name}": likeness(own, other),
+            f"{name}_edits": edited_paragraphs(own, other),
+        }
+    return trees.withColumns(added).drop(*(f"_tree_{name}" for name in (text, *versions)))

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.llm.fingerprints import edited_paragraphs, likeness, merkle_tree, root, with_next_text
-from tests.llm.rows import documents, words
+from panelforge.llm.fingerprints import compare_versions, edited_paragraphs, likeness, merkle_tree, root
+from tests.llm.rows import words
 
 BASE = "one two three\nfour five\n\nsix seven\neight nine ten\n\nlast words here"
 
@@ -39,15 +39,27 @@ def test_half_of_a_text_is_half_alike(spark):
     assert compare(spark, "so " * 500, "so " * 250 + other[:750])[1] == pytest.approx(0.5, abs=0.2)
 
 
-@pytest.mark.parametrize("ids", [range(0, 9000, 7), [5], [3, 10**12, 4], [-4, 0, 8]])
-def test_next_text_in_descending_order(spark, ids):
-    ids = list(ids)
-    found = {r["doc_id"]: r["next_text"] for r in with_next_text(documents(spark, [(i, f"t{i}") for i in ids])).collect()}
-    down = sorted(ids, reverse=True)
-    assert found == {i: f"t{n}" for i, n in zip(down, [*down[1:], down[0]], strict=True)}
+@pytest.mark.parametrize("place", [0, 200, 400])
+def test_an_inserted_word_hardly_matters(spark, place):
+    own = words(1, 400)
+    assert compare(spark, " ".join(own), " ".join([*own[:place], "new", *own[place:]]))[1] > 0.98
 
 
-def test_empty_table_and_nulls(spark):
-    assert with_next_text(documents(spark, [])).count() == 0
-    rows = with_next_text(documents(spark, [(2, None), (1, "x"), (1, "x")])).collect()
-    assert sorted((r["doc_id"], r["text"], r["next_text"]) for r in rows) == [(1, "x", ""), (1, "x", "x"), (2, "", "x")]
+def test_odd_texts_have_a_likeness(spark):
+    assert compare(spark, None, "some words")[1] == 0
+    assert compare(spark, " \n\n ", "")[1] == 0
+    long = "word " * 100_000
+    assert compare(spark, long, long + "end")[1] > 0.99
+
+
+def test_versions_in_columns(spark):
+    rows = [(1, "a b\n\nc d", "a b\n\nc e", "x"), (1, None, "", "x"), (2, "same", "same", None)]
+    texts = spark.createDataFrame(rows, "id int, text string, draft string, fingerprint string")
+    found = compare_versions(texts, ["draft"])
+    assert found.columns == ["id", "text", "draft", "fingerprint", "draft_fingerprint", "near_draft", "draft_edits"]
+    edited, empty, same = found.orderBy("id", F.desc("text")).collect()
+    assert edited["fingerprint"] != edited["draft_fingerprint"] and 0 < edited["near_draft"] < 1
+    assert [tuple(place) for place in edited["draft_edits"]] == [(1, 0)]
+    for row in (empty, same):
+        assert row["fingerprint"] == row["draft_fingerprint"] and row["near_draft"] == 1 and row["draft_edits"] == []
+    assert compare_versions(texts.limit(0), ["draft"]).count() == 0
