@@ -82,6 +82,10 @@ CASES = {
     "stream_series_summary": (streams.stream_series_summary, streams.STREAM_SERIES_SUMMARY_SQL),
     "stream_quarantine_counts": (streams.stream_quarantine_counts, streams.STREAM_QUARANTINE_COUNTS_SQL),
     "stream_responses_to_raw": (streams.stream_responses_to_raw, extract.API_TO_RAW_SQL),
+    "rebuild_from_succeeded_runs": (
+        refresh.rebuild_from_succeeded_runs,
+        refresh.REBUILD_FROM_SUCCEEDED_RUNS_SQL,
+    ),
     "full_refresh": (refresh.full_refresh, refresh.FULL_REFRESH_SQL),
     "incremental_refresh": (refresh.incremental_refresh, zones.RAW_TO_TRUSTED_SQL),
 }
