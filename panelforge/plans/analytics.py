@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import aggregates, quantiles
 from panelforge.operators import series as ops
-from panelforge.operators.countries import match_texts, regional_totals
+from panelforge.operators.countries import regional_totals, with_country
 from panelforge.plans.panel import annual_means, trusted_rows
 from panelforge.plans.reference_sql import ANNUAL_CTE, TRUSTED_CTE
 from panelforge.sources.tables import PanelTables
@@ -128,9 +128,7 @@ def country_name_normalization(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct country text with its catalogue code and line count."""
     t = PanelTables(spark, root)
     lines = t.raw.groupBy("country").agg(F.count(F.lit(1)).alias("lines"))
-    mapping = match_texts(lines, t.countries).select(F.col("country").alias("__text"), "country_code")
-    joined = lines.join(mapping, lines["country"].eqNullSafe(F.col("__text")), "left")
-    return joined.select("country", "country_code", "lines")
+    return with_country(lines, t.countries).select("country", "country_code", "lines")
 
 
 def unmatched_country_names(spark: SparkSession, root: str) -> DataFrame:
@@ -139,12 +137,7 @@ def unmatched_country_names(spark: SparkSession, root: str) -> DataFrame:
     lines = t.raw.where(F.col("country").isNotNull()).groupBy("country").agg(
         F.count(F.lit(1)).alias("lines")
     )
-    mapping = match_texts(lines, t.countries)
-    return (
-        lines.join(mapping, "country", "left")
-        .where(F.col("country_code").isNull())
-        .select("country", "lines")
-    )
+    return with_country(lines, t.countries).where(F.col("country_code").isNull()).select("country", "lines")
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelforge.plans import analytics, catalog, economics, extract, history, panel, refresh, streams, zones
+from panelforge.plans import analytics, catalog, countries, economics, extract, history, panel, refresh, streams, zones
 from tests.compare import assert_same_bag, rows_of
 from tests.conftest import duck_for, scale_dir
 
@@ -82,6 +82,8 @@ CASES = {
     "stream_series_summary": (streams.stream_series_summary, streams.STREAM_SERIES_SUMMARY_SQL),
     "stream_quarantine_counts": (streams.stream_quarantine_counts, streams.STREAM_QUARANTINE_COUNTS_SQL),
     "stream_responses_to_raw": (streams.stream_responses_to_raw, extract.API_TO_RAW_SQL),
+    "country_panel": (countries.country_panel, countries.COUNTRY_PANEL_SQL),
+    "inflation_episodes": (countries.inflation_episodes, countries.INFLATION_EPISODES_SQL),
     "rebuild_from_succeeded_runs": (
         refresh.rebuild_from_succeeded_runs,
         refresh.REBUILD_FROM_SUCCEEDED_RUNS_SQL,
