@@ -117,8 +117,11 @@ def _forest(vectors: DataFrame, trees: int, spill: float) -> DataFrame:
         leaves = done if leaves is None else leaves.union(done)
         if open_rows.isEmpty():
             return leaves
-        drawn = Window.partitionBy("node").orderBy(F.xxhash64("node", "key"), "key")
-        sample = open_rows.withColumn("place", F.row_number().over(drawn)).filter(F.col("place") <= SAMPLE)
+        # Thinned out to about twice the sample first, so that no task ranks all rows of a large node.
+        draw = F.xxhash64("node", "key")
+        likely = open_rows.withColumn("draw", draw).filter(F.col("draw") / 2.0**64 + 0.5 < 2 * SAMPLE / F.col("rows"))
+        drawn = Window.partitionBy("node").orderBy("draw", "key")
+        sample = likely.withColumn("place", F.row_number().over(drawn)).filter(F.col("place") <= SAMPLE)
         cuts = (
             sample.select("node", "rows", "vector")
             .groupBy("node")
