@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from panelforge.llm.components import connected_components
 from panelforge.llm.storage import stored, table
@@ -42,9 +41,9 @@ def _usable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["vec_id", "key", "label", "vector"])
 
 
-def _directions(node: int, size: int) -> np.ndarray:
-    """The random unit directions of the cuts below ``node``, the same in every task."""
-    drawn = np.random.default_rng(node & (1 << 63) - 1).normal(size=(2**DEPTH - 1, size))
+def _directions(tree: int, step: int, size: int) -> np.ndarray:
+    """The random unit directions of a tree's cuts at one step, the same in every task and node."""
+    drawn = np.random.default_rng([tree, step, size]).normal(size=(2**DEPTH - 1, size))
     return drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
 
 
@@ -55,12 +54,12 @@ def _unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _fit(spill: float):
+def _fit(step: int, spill: float):
     """A function that finds the cuts of one node from a sample of its rows."""
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
         node, rows = int(sample["node"].iloc[0]), _unit_rows(sample["vector"])
-        along = rows @ _directions(node, rows.shape[1]).T
+        along = rows @ _directions(int(sample["tree"].iloc[0]), step, rows.shape[1]).T
         share = sample["rows"].iloc[0] / len(rows)
         cuts = np.full(2**DEPTH - 1, np.nan)
         inside = {0: np.arange(len(rows))}
@@ -79,41 +78,48 @@ def _fit(spill: float):
     return fit
 
 
-def _route(spill: float):
-    """A function that sends rows down the cuts of their node, to both sides near a cut."""
+def _route(step: int, spill: float):
+    """A function that sends rows down the cuts of their node, to both sides near a cut.
+
+    The nodes of a tree share their directions, so all rows of a batch go down
+    together, however many nodes they are in.
+    """
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for node, rows in batch.groupby("node"):
-                cuts, unit = np.asarray(rows["cuts"].iloc[0], float), _unit_rows(rows["vector"])
-                along = unit @ _directions(int(node), unit.shape[1]).T
+            parts = []
+            for (tree, _), rows in batch.groupby(["tree", batch["vector"].map(len)]):
+                cuts, unit = np.stack(rows["cuts"]).astype(float), _unit_rows(rows["vector"])
+                along = unit @ _directions(int(tree), step, unit.shape[1]).T
                 inside = {0: np.arange(len(rows))}
-                for cut, middle in enumerate(cuts):
-                    if cut in inside and not np.isnan(middle):
-                        here = inside.pop(cut)
-                        at = along[here, cut]
-                        inside[2 * cut + 1], inside[2 * cut + 2] = here[at <= middle + spill], here[at > middle - spill]
-                for leaf, here in inside.items():
-                    child = xxh3_64_intdigest(f"{node}:{leaf}") >> 1
-                    part = rows.iloc[here][["key", "copies", "vector"]]
-                    yield part.assign(node=child, final=bool(np.isnan(cuts[0])))
+                for cut in range(2**DEPTH - 1):
+                    here = inside.pop(cut)
+                    at, middle = along[here, cut], cuts[here, cut]
+                    inside[2 * cut + 1], inside[2 * cut + 2] = here[at <= middle + spill], here[at > middle - spill]
+                    inside[-1 - cut] = here[np.isnan(middle)]
+                at = np.concatenate([*inside.values()])
+                leaf = np.repeat([*inside], [len(here) for here in inside.values()])
+                part = rows.iloc[at][["tree", "node", "key", "copies", "vector"]]
+                parts.append(part.assign(leaf=leaf, final=np.isnan(cuts[at, 0])))
+            if parts:
+                yield pd.concat(parts)
 
     return route
 
 
 def _forest(vectors: DataFrame, trees: int, spill: float) -> DataFrame:
     """``vectors(key, label, copies, vector)`` with the leaves (node) that each falls into."""
-    schema = "key binary, copies long, vector binary, node long, final boolean"
+    schema = "tree int, node long, key binary, copies long, vector binary, leaf long, final boolean"
     growing = vectors.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).select(
-        "key", "copies", "vector", F.abs(F.xxhash64("tree", "label")).alias("node"), F.lit(False).alias("final")
+        "tree", F.abs(F.xxhash64("tree", "label")).alias("node"), "key", "copies", "vector", F.lit(False).alias("final")
     )
-    leaves = None
+    leaves, step = None, 0
     while True:
         growing = stored(growing, "forest-nodes")
         sizes = growing.groupBy("node").agg(F.count(F.lit(1)).alias("rows"))
         large = stored(sizes.filter(F.col("rows") > LEAF_ROWS), "large-nodes")
         open_rows = growing.filter("NOT final").join(large, "node")
-        done = growing.join(open_rows.select("node").distinct(), "node", "left_anti").drop("final")
+        done = growing.join(open_rows.select("node").distinct(), "node", "left_anti").drop("tree", "final")
         leaves = done if leaves is None else leaves.union(done)
         if open_rows.isEmpty():
             return leaves
@@ -123,11 +129,13 @@ def _forest(vectors: DataFrame, trees: int, spill: float) -> DataFrame:
         drawn = Window.partitionBy("node").orderBy("draw", "key")
         sample = likely.withColumn("place", F.row_number().over(drawn)).filter(F.col("place") <= SAMPLE)
         cuts = (
-            sample.select("node", "rows", "vector")
+            sample.select("tree", "node", "rows", "vector")
             .groupBy("node")
-            .applyInPandas(_fit(spill), "node long, cuts array<double>")
+            .applyInPandas(_fit(step, spill), "node long, cuts array<double>")
         )
-        growing = open_rows.join(stored(cuts, "cuts"), "node").mapInPandas(_route(spill), schema)
+        routed = open_rows.join(stored(cuts, "cuts"), "node").mapInPandas(_route(step, spill), schema)
+        growing = routed.withColumn("node", F.abs(F.xxhash64("node", "leaf"))).drop("leaf")
+        step += 1
 
 
 def _compare(threshold: float):
@@ -135,29 +143,28 @@ def _compare(threshold: float):
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         node, first, second = (int(rows[c].iloc[0]) for c in ("node", "first", "second"))
-        unit = _unit_rows(rows["vector"])
-        a, b = np.nonzero(np.triu(unit @ unit.T >= threshold, 1))
-        block = rows["block"].to_numpy()
+        unit, block = _unit_rows(rows["vector"]), rows["block"].to_numpy()
+        near = np.triu(unit @ unit.T >= threshold, 1)
         if first != second:
-            a, b = a[block[a] != block[b]], b[block[a] != block[b]]
+            near &= block[:, None] != block
+        near |= near.T
+        linked = np.flatnonzero(near.any(axis=1))
+        rows, near = rows.iloc[linked], near[np.ix_(linked, linked)]
+        if rows.empty:
+            return pd.DataFrame({"key": [], "links": [], "near": []})
         # A pair that shares several leaves counts in the smallest only.
-        _, codes = np.unique(np.concatenate(rows["nodes"].tolist()), return_inverse=True)
-        owner = np.repeat(np.arange(len(rows)), rows["nodes"].map(len))
-        earlier = np.concatenate(rows["nodes"].tolist()) < node
-        shared = np.zeros((len(rows), codes.max() + 1), np.float32)
-        shared[owner[earlier], codes[earlier]] = 1
-        new = np.concatenate([(shared[a[i : i + 4096]] * shared[b[i : i + 4096]]).sum(1) == 0 for i in range(0, len(a), 4096)] or [np.empty(0, bool)])
-        copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
-        np.add.at(links, a[new], copies[b[new]])
-        np.add.at(links, b[new], copies[a[new]])
+        nodes, owner = np.concatenate(rows["nodes"].tolist()), np.repeat(np.arange(len(rows)), rows["nodes"].map(len))
+        earlier, codes = np.unique(nodes[nodes < node], return_inverse=True)
+        held = np.zeros((len(rows), len(earlier)), np.float32)
+        held[owner[nodes < node], codes] = 1
+        links = (near & (held @ held.T == 0)) @ rows["copies"].to_numpy(float)
         group, before = np.arange(len(rows)), None
         while before is None or (group != before).any():
-            before = group.copy()
-            np.minimum.at(group, a, group[b])
-            np.minimum.at(group, b, group[a])
+            before = group
+            group = np.minimum(group, np.where(near, group, len(rows)).min(axis=1))
+            group = group[group]
         keys = rows["key"].to_numpy()
-        linked = np.union1d(a, b)
-        return pd.DataFrame({"key": keys[linked], "links": links[linked], "near": keys[group[linked]]})
+        return pd.DataFrame({"key": keys, "links": links.astype(np.int64), "near": keys[group]})
 
     return compare
 

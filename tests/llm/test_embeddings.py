@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelforge.llm import embeddings
@@ -38,3 +39,15 @@ def test_same_links_as_brute_force(spark, monkeypatch, leaf_rows):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_batch_of_many_nodes_stays_one_batch():
+    unit = np.random.default_rng(4).normal(size=(300, 16))
+    cuts = np.full(2**embeddings.DEPTH - 1, np.nan)
+    cuts[0] = 0.0
+    rows = pd.DataFrame({"tree": 1, "node": range(300), "key": [b"%d" % i for i in range(300)], "copies": 1, "vector": [v.tobytes() for v in unit]})
+    rows["cuts"] = [cuts] * 150 + [cuts * np.nan] * 150
+    (routed,) = embeddings._route(0, 0.0)(iter([rows]))
+    assert sorted(routed["key"]) == sorted(rows["key"])
+    assert dict(zip(routed["node"], routed["final"])) == {i: i >= 150 for i in range(300)}
+    assert routed.groupby("final")["leaf"].nunique().to_dict() == {False: 2, True: 1}
