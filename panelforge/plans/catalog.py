@@ -219,14 +219,14 @@ def source_load_report(spark: SparkSession, catalog: DataFrame, folder: str) ->
 
 
 def read_landing_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each landed CSV file read by its own scan, stacked by column name.
+    """Landed CSV files (or all files below folders), each read by its own header and stacked by column name.
 
     Files may differ in header (with or without ``indicator``); the result has
     ``country, date, value, indicator`` as text.
     """
-    from panelforge.sources.files import read_csv, union_by_name
+    from panelforge.sources.files import read_csv_files, union_by_name
 
-    frames = [read_csv(spark, p) for p in paths]
+    frames = read_csv_files(spark, paths)
     if not frames:
         return spark.createDataFrame([], "country string, date string, value string, indicator string")
     union = union_by_name(frames)

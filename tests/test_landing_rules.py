@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 from panelforge.operators.landings import latest_landing
 from panelforge.operators.quantiles import exact_median
 from panelforge.plans import extract
+from panelforge.plans.catalog import read_landing_files
 from panelforge.plans.history import compare_summaries
 from panelforge.plans.panel import merge_revisions
 from panelforge.plans.refresh import IncrementalTrusted
-from panelforge.sources.files import CSV_READ_OPTIONS, check_output_path
+from panelforge.sources.files import CSV_READ_OPTIONS, check_output_path, read_csv_files
 from panelforge.streaming import jobs
 
 INF, NAN = float("inf"), float("nan")
@@ -120,3 +123,20 @@ def test_lines_later_than_the_watermark_fail_the_run(spark, scratch_dir):
     assert stream("enough", "300 days") == 4
     with pytest.raises(RuntimeError, match="later than the watermark"):
         stream("short", "20 days")
+
+
+def test_many_landing_files_share_one_scan_for_each_header(spark, scratch_dir):
+    heads = {"plain": "country,date,value", "turned": "value,country,date", "labelled": "country,date,value,indicator"}
+    for name, head in heads.items():
+        for i in range(12):
+            cells = {"country": f'"{name}, {i}"', "date": "2001", "value": "", "indicator": "x"}
+            folder = Path(scratch_dir, "land [é] %3A", name)
+            folder.mkdir(parents=True, exist_ok=True)
+            lines = [head, *[",".join(cells[c] for c in head.split(","))] * 2]
+            (folder / f"{i}.csv").write_text("\n".join(lines), encoding="utf-8")
+    (folder / "empty.csv").touch()
+    found = read_landing_files(spark, [str(folder.parent)])
+    expected = [(f"{name}, {i}", "2001", None, "x" if name == "labelled" else None) for name in heads for i in range(12)]
+    assert Counter(map(tuple, found.collect())) == Counter(expected * 2)
+    assert len(read_csv_files(spark, [str(folder.parent)])) == len(heads)
+    assert read_landing_files(spark, []).count() == 0
