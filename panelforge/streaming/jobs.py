@@ -23,6 +23,7 @@ from panelforge.operators import responses as resp
 from panelforge.sources.files import is_file
 from panelforge.operators.cleaning import MIN_YEAR, clean_observations, drop_reason
 from panelforge.operators.labels import label_by_api_code, tag_indicator
+from panelforge.workspace import discard
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -175,19 +176,18 @@ def start_responses_to_raw(
     """Land accepted observations and quarantine rejected responses, per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = resp.classify(batch).persist()
+        # Stored as observations: whole bodies would be kept and read again in tasks as large as the input's.
+        judged = resp.judged_observations(batch)
         try:
-            obs = resp.explode_observations(classified, keep=("batch_id", "indicator_code"), only_ok=True)
-            obs = label_by_api_code(obs, catalog, label_col="extract_name").select(
+            accepted = judged.where(F.col("position").isNotNull())
+            obs = label_by_api_code(accepted, catalog, label_col="extract_name").select(
                 "response_id", "batch_id", "indicator", "country", "date", "value"
             )
             obs.write.mode("overwrite").parquet(f"{raw_output}/micro_batch={batch_id}")
-            rejected = classified.where(F.col("outcome") != "ok").select(
-                "response_id", "batch_id", "url", "status", F.col("outcome").alias("reason")
-            )
+            rejected = resp.rejections(judged).drop("indicator_code")
             rejected.write.mode("overwrite").parquet(f"{quarantine_output}/micro_batch={batch_id}")
         finally:
-            classified.unpersist()
+            discard(judged)
 
     query = response_stream.writeStream.foreachBatch(write)
     return _run(query, checkpoint, available_now)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelforge.sources.tables import PanelTables
@@ -88,3 +89,18 @@ def test_responses_to_raw_restart_is_exactly_once(spark, scratch_dir):
     assert_same_bag(got, duck_for(root).execute(API_TO_RAW_SQL).fetchall())
     reasons = {r.reason for r in spark.read.parquet(quarantine).collect()}
     assert reasons <= {"status", "envelope", "truncated"} and reasons
+
+
+def test_response_bodies_are_not_kept_between_the_two_outputs(spark, scratch_dir, monkeypatch):
+    good = '[{"pages": 1}, [{"country": {"value": "Peru"}, "date": "2001", "value": 2.5}, {"date": "2002", "value": null}]]'
+    rows = [(1, 7, "X", "u1", 200, good), (2, 7, "X", "u2", 500, good), (3, 7, "X", "u3", 200, "[{}, []]"), (4, 7, "X", "u4", 200, None)]
+    responses = spark.createDataFrame(rows, "response_id long, batch_id long, indicator_code string, url string, status int, body string")
+    responses.withColumn("fetched_at", F.current_timestamp()).write.parquet(f"{scratch_dir}/responses")
+    catalog = spark.createDataFrame([(1, "X", "x")], "indicator_id int, api_code string, extract_name string")
+    monkeypatch.setattr(type(responses), "persist", lambda *_: pytest.fail("bodies are kept"))
+    stream = jobs.read_stream(spark, f"{scratch_dir}/responses")
+    outputs = [f"{scratch_dir}/{name}" for name in ("raw", "quarantine", "checkpoint")]
+    jobs.start_responses_to_raw(stream, catalog, *outputs).awaitTermination()
+    assert_same_bag(rows_of(jobs.read_landed(spark, outputs[0])), [(1, 7, "x", "Peru", "2001", 2.5), (1, 7, "x", None, "2002", None)])
+    rejected = spark.read.parquet(outputs[1]).drop("micro_batch")
+    assert_same_bag(rows_of(rejected), [(2, 7, "u2", 500, "status"), (4, 7, "u4", 200, "envelope")])
