@@ -30,3 +30,9 @@ def test_filter_on_raw_reaches_the_scan(spark):
     t = PanelTables(spark, scale_dir("sf0.001"))
     df = t.raw.where("source_file = 'x.csv'").select("value")
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file,x.csv)]" in plan_of(df)
+
+
+def test_raw_lines_are_dealt_out_before_copies_are_counted(spark):
+    plan = plan_of(panel.dedupe_exact_rows(spark, scale_dir("sf0.001")))
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert plan.count("Exchange") == 1
