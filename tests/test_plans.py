@@ -36,3 +36,8 @@ def test_raw_lines_are_dealt_out_before_copies_are_counted(spark):
     plan = plan_of(panel.dedupe_exact_rows(spark, scale_dir("sf0.001")))
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
     assert plan.count("Exchange") == 1
+
+
+def test_raw_lines_are_dealt_out_before_revisions_are_counted(spark):
+    plan = plan_of(panel.value_revisions(spark, scale_dir("sf0.001")))
+    assert plan.index("REPARTITION_BY_COL") > plan.rindex("Expand")
