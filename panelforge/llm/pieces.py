@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding, with one forward pass shared by words that begin alike.
 
 Texts are cut into marked words: blanks become ``▁`` and lead the word after
-them; no piece reaches over the start of a word.  The distinct words of a batch
-are sorted, which puts them in the order of a depth-first walk through their
+them; no piece reaches over the start of a word.  A word also ends where no piece
+can go on, such as between letters and punctuation, so that "end", "end." and
+"end," share their letters' ids.  The distinct words of a batch are sorted, which puts them in the order of a depth-first walk through their
 trie, so the forward table of a word keeps the entries of the prefix it shares
 with the word before and is extended from there only.
 
@@ -17,14 +18,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +35,13 @@ from pyspark.sql import functions as F
 from panelforge.llm.storage import table
 
 MARK = "▁"
-MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-#: Encoded words that a process remembers between batches, and characters per batch of texts.
+#: Encoded words that a process remembers between batches, and bytes per batch of texts.
 REMEMBERED_WORDS = 100_000
-BATCH_CHARS = 4_000_000
-#: Per vocabulary, the words and neighbouring pieces that this process has worked out so far.
-MEMORY: dict[str, tuple[dict[str, tuple[int, ...]], dict[tuple[str, str], bool]]] = {}
+BATCH_BYTES = 2_000_000
+#: The parts at the start and at the end of a piece while it is merged.
+Growth = tuple[list[str], list[str]]
+#: Per vocabulary, the words, neighbouring pieces and growing pieces that this process has worked out so far.
+MEMORY: dict[str, tuple[dict[str, tuple[int, ...]], dict[tuple[str, str], bool], dict[str, Growth | None]]] = {}
 
 
 @dataclass
@@ -65,29 +69,86 @@ class Vocabulary:
         )
 
     @property
-    def memory(self) -> tuple[dict[str, tuple[int, ...]], dict[tuple[str, str], bool]]:
-        return MEMORY.setdefault(self.name, ({}, {}))
+    def memory(self) -> tuple[dict[str, tuple[int, ...]], dict[tuple[str, str], bool], dict[str, Growth | None]]:
+        return MEMORY.setdefault(self.name, ({}, {}, {}))
 
-    def merged(self, text: str) -> list[str]:
-        """``text`` by merging neighbours, best score first, leftmost first among equals."""
+    def merges(self, text: str) -> Iterator[tuple[list[str], int, float]]:
+        """Merge neighbours, best score first, leftmost first among equals: all parts, the place and score of the new one."""
         parts = list(text)
         while True:
             pairs = [
                 (-self.scores[self.ids[a + b]], i)
-                for i, (a, b) in enumerate(zip(parts, parts[1:]))
+                for i, (a, b) in enumerate(pairwise(parts))
                 if a + b in self.ids
             ]
             if not pairs:
-                return parts
-            i = min(pairs)[1]
+                return
+            score, i = min(pairs)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            yield parts, i, -score
+
+    def merged(self, text: str) -> list[str]:
+        """The parts of ``text`` once no neighbours can be merged any more."""
+        parts = list(text)
+        for parts, _, _ in self.merges(text):
+            pass
+        return parts
+
+    def growth(self, piece: str) -> Growth | None:
+        """What stands at the start and at the end of ``piece`` while it is merged, from a character up to all of it.
+
+        None if its merges don't go from the best score down, or other pieces have their scores.
+        """
+        starts, ends, last = [piece[0]], [piece[-1]], float("inf")
+        for parts, i, score in self.merges(piece):
+            if score > last or score in self.shared_scores:
+                return None
+            last = score
+            if i == 0:
+                starts.append(parts[0])
+            if i == len(parts) - 1:
+                ends.append(parts[-1])
+        return starts, ends
+
+    @cached_property
+    def shared_scores(self) -> set[float]:
+        """Scores that several pieces have."""
+        return {score for score, n in Counter(self.scores[i] for i in self.ids.values()).items() if n > 1}
+
+    def stay_apart(self, before: str, piece: str) -> bool:
+        """Whether no merge ever reaches over the border between two pieces.
+
+        Only what stands next to the border matters, so both sides grow in the order of
+        their scores until the parts that meet there would rather be merged with each other.
+        """
+        grown = self.memory[2]
+        for part in (before, piece):
+            if part not in grown:
+                grown[part] = self.growth(part)
+        if grown[before] is None or grown[piece] is None:
+            return self.merged(before + piece) == [before, piece]
+        left, right = grown[before][1], grown[piece][0]
+        ids, scores, never = self.ids, self.scores, float("-inf")
+        i = j = 0
+        while True:
+            both = ids.get(left[i] + right[j])
+            next_left = scores[ids[left[i + 1]]] if i + 1 < len(left) else never
+            next_right = scores[ids[right[j + 1]]] if j + 1 < len(right) else never
+            if both is not None and scores[both] > next_left and scores[both] >= next_right:
+                return False
+            if next_left == next_right == never:
+                return True
+            if next_left >= next_right:
+                i += 1
+            else:
+                j += 1
 
     def fits(self, before: str, piece: str) -> bool:
         """Whether ``piece`` stays whole after ``before``, or at the start of a word if that is empty."""
         known = self.memory[1]
         if len(known) > 100_000:
             known.clear()
-        fit = known[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        fit = known[before, piece] = self.stay_apart(before, piece) if before else self.merged(piece) == [piece]
         return fit
 
     def token_ids(self, piece: str) -> tuple[int, ...]:
@@ -126,6 +187,21 @@ class Vocabulary:
             previous = word
             yield tokens
 
+    @cached_property
+    def words(self) -> re.Pattern[str]:
+        """Blanks with the characters after them that pieces can join, directly or through others."""
+        groups: dict[str, str] = {}
+        for piece in self.ids:
+            for c in piece.replace(MARK, ""):
+                groups.setdefault(c, c)
+            for a, b in pairwise(piece.lstrip(MARK)):
+                if groups[a] != groups[b]:
+                    joined = groups[a] + groups[b]
+                    groups.update(dict.fromkeys(joined, joined))
+        joined = sorted({group for group in groups.values() if len(group) > 1}, key=len, reverse=True)
+        runs = "".join(f"[{re.escape(group)}]+|" for group in joined)
+        return re.compile(f"{MARK}*(?:{runs}[^{MARK}])|{MARK}+")
+
     @cached_property
     def endings(self) -> set[str]:
         """All ends of pieces, so that the search for pieces before a position can stop early."""
@@ -134,23 +210,24 @@ class Vocabulary:
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Ids of each text, null for null."""
         known = self.memory[0]
-        split = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        distinct = set(chain.from_iterable(split))
-        new = sorted(distinct - known.keys())
+        # Words are numbered at once, so that only the distinct ones stay in memory.
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        split = (self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts)
+        placed = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in split]
+        new = sorted(numbers.keys() - known.keys())
         if len(known) + len(new) > REMEMBERED_WORDS:
+            kept = {word: known[word] for word in numbers if word in known}
             known.clear()
-            new = sorted(distinct)
+            known.update(kept)
         known.update(zip(new, self.encode_sorted(new), strict=True))
-        numbers = {word: i for i, word in enumerate(distinct)}
         ids = [known[word] for word in numbers]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
         starts = np.cumsum(sizes) - sizes
-        counts = [len(words) for words in split]
-        at = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, sum(counts))
+        at = np.concatenate([np.empty(0, np.int32), *placed])
         ends = np.concatenate([[0], np.cumsum(sizes[at])])
         places = np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], sizes[at])
-        offsets = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])].astype(np.int32)
+        offsets = ends[np.cumsum([0, *map(len, placed)])].astype(np.int32)
         missing = pa.array([t is None for t in texts], pa.bool_())
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat[places], pa.int32()), mask=missing)
 
@@ -176,15 +253,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text).to_pylist()
-            start = chars = 0
-            for end, value in enumerate(texts, 1):
-                chars += len(value or "")
-                if chars >= BATCH_CHARS or end == len(texts):
-                    part = batch.slice(start, end - start)
-                    ids = vocabulary.encode(texts[start:end])
-                    yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, to])
-                    start, chars = end, 0
+            sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy().cumsum(dtype=np.int64)
+            starts = np.flatnonzero(np.diff(sizes // BATCH_BYTES, prepend=-1)).tolist()
+            for start, end in pairwise([*starts, len(sizes)]):
+                part = batch.slice(start, end - start)
+                ids = vocabulary.encode(part.column(text).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, to])
 
     return docs.drop(to).mapInArrow(run, schema)
 
