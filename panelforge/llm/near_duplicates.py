@@ -107,6 +107,16 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "hashes": [shingles(t, known).tobytes() for t in batch["text"]]})
 
 
+def _sets_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """doc_id and hashes of the shingles of the documents that ``members(doc_id)`` lists.
+
+    Their ids are stored first: Spark then knows how few there are and can send
+    them to the texts, instead of shuffling all texts.
+    """
+    involved = stored(members.select("doc_id").distinct(), "involved")
+    return docs.select("doc_id", "text").join(involved, "doc_id").mapInPandas(_shingle_sets, "doc_id long, hashes binary")
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
@@ -219,11 +229,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     crowded = stored(members.join(sizes, "bucket"), "buckets")
 
-    involved = crowded.select("doc_id").distinct()
-    sets = stored(
-        docs.select("doc_id", "text").join(involved, "doc_id").mapInPandas(_shingle_sets, "doc_id long, hashes binary").distinct(),
-        "shingle-sets",
-    )
+    sets = stored(_sets_of(docs, crowded).distinct(), "shingle-sets")
     found = stored(_confirmed(_star_around_best_known(crowded), sets, percent), "star-links")
     groups = connected_components(found).select(F.col("node").alias("doc_id"), "component")
     unsettled = stored(_in_mixed_buckets(crowded, groups).join(sets, "doc_id"), "unsettled-sets")

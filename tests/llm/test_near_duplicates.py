@@ -1,7 +1,7 @@
 import random
 
 from panelforge.llm.components import connected_components
-from panelforge.llm.near_duplicates import WordHashes, band_hashes, near_duplicates, shingles, without_near_duplicates
+from panelforge.llm.near_duplicates import WordHashes, _sets_of, band_hashes, near_duplicates, shingles, without_near_duplicates
 from tests.llm.rows import documents, words
 
 
@@ -106,3 +106,11 @@ def test_near_copies_that_share_one_or_two_crowded_buckets(spark):
             rows += enumerate(pair, len(rows))
     found = near_duplicates(documents(spark, rows), percent=80).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i if i < 300 else i - i % 2 for i, _ in rows}
+
+
+def test_texts_are_not_shuffled_to_find_a_few_of_them(spark, capsys):
+    docs = spark.range(2_000_000).selectExpr("id AS doc_id", "'some text' AS text")
+    members = spark.range(2_000_000).selectExpr("id % 10 AS doc_id")
+    _sets_of(docs, members).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
