@@ -34,9 +34,10 @@ BLOCK = 512
 
 
 def _log_shares(outputs: np.ndarray) -> np.ndarray:
-    """Log-probabilities of each row of network outputs."""
-    outputs -= outputs.max(axis=1, keepdims=True)
-    return outputs - np.log(np.exp(outputs).sum(axis=1, keepdims=True))
+    """Log-probabilities of the choices in each column of network outputs."""
+    outputs -= outputs.max(axis=0)
+    outputs -= np.log(np.exp(outputs).sum(axis=0))
+    return outputs
 
 
 def _slices(group: np.ndarray) -> list[tuple[slice, slice]]:
@@ -93,51 +94,66 @@ class WindowNetwork:
 
     def hidden(self, windows: np.ndarray) -> np.ndarray:
         """The hidden layer for rows of window classes."""
-        total = self.tables[0, windows[:, 0]]
+        total = self.tables[0].take(windows[:, 0], axis=0)
         for place in range(1, 2 * SIDE):
-            total += self.tables[place, windows[:, place]]
+            total += self.tables[place].take(windows[:, place], axis=0)
         return np.tanh(total, out=total)
 
-    def predict(self, hidden: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probabilities of all groups, and of the members of each row's ``group``, which is in ascending order."""
-        members = np.concatenate([hidden[rows] @ self.members[:, own] for rows, own in _slices(group)])
-        return _log_shares(hidden @ self.groups + self.group_bias), _log_shares(members + self.member_bias[group])
+    def predict(self, hidden: np.ndarray, group: np.ndarray, parts: list[tuple[slice, slice]]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probabilities of all groups, and of the members of each row's ``group``: a column for each row.
+
+        ``group`` is in ascending order and ``parts`` are its slices.
+        """
+        members = self.member_bias.T.take(group, axis=1)
+        for rows, own in parts:
+            members[:, rows] += self.members[:, own].T @ hidden[rows].T
+        return _log_shares(self.groups.T @ hidden.T + self.group_bias[:, None]), _log_shares(members)
 
     def log_likelihoods(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Log-probability of each of the ``targets`` in its window."""
         order = np.argsort(targets, kind="stable")
         group, member = np.divmod(targets[order], GROUP)
-        groups, members = self.predict(self.hidden(windows[order]), group)
+        groups, members = self.predict(self.hidden(windows.take(order, axis=0)), group, _slices(group))
         rows, result = np.arange(len(targets)), np.empty(len(targets))
-        result[order] = groups[rows, group] + members[rows, member]
+        result[order] = groups[group, rows] + members[member, rows]
         return result
 
     def train(self, windows: np.ndarray, targets: np.ndarray, squares: list[np.ndarray], rate: float) -> None:
         """One Adagrad step; ``squares`` sums the squared gradients of each part."""
         order = np.argsort(targets, kind="stable")
-        windows, targets, rows = windows[order], targets[order], np.arange(len(targets))
+        windows, targets, rows = windows.take(order, axis=0), targets[order], np.arange(len(targets))
         group, member = np.divmod(targets, GROUP)
-        hidden = self.hidden(windows)
-        group_error, own_error = (np.exp(p) / len(targets) for p in self.predict(hidden, group))
-        group_error[rows, group] -= 1 / len(targets)
-        own_error[rows, member] -= 1 / len(targets)
         parts = _slices(group)
-        back = np.concatenate([own_error[rows] @ self.members[:, own].T for rows, own in parts])
-        back = (back + group_error @ self.groups.T) * (1 - hidden**2)
-        member_slopes = np.hstack([hidden[rows].T @ own_error[rows] for rows, _ in parts])
-        bias_slopes = np.stack([own_error[rows].sum(0) for rows, _ in parts])
-        # Sum the slopes of each table row that occurs, then move only those rows.
-        used = (windows + np.arange(2 * SIDE) * (CLASSES + 1)).ravel()
-        order = np.argsort(used, kind="stable")
-        starts = np.flatnonzero(np.diff(used[order], prepend=-1))
-        slopes, rows = np.add.reduceat(back[order // (2 * SIDE)], starts), used[order[starts]]
-        tables, total = self.tables.reshape(-1, HIDDEN), squares[0].reshape(-1, HIDDEN)
-        total[rows] += slopes**2
-        tables[rows] -= rate * slopes / (np.sqrt(total[rows]) + 1e-6)
-        dense = [hidden.T @ group_error, group_error.sum(0), member_slopes, bias_slopes]
-        for part, total, slope in zip(self.parts()[1:], squares[1:], dense, strict=True):
-            total += slope**2
-            part -= rate * slope / (np.sqrt(total) + 1e-6)
+        hidden = self.hidden(windows)
+        group_error, own_error = (np.exp(p) / len(targets) for p in self.predict(hidden, group, parts))
+        group_error[group, rows] -= 1 / len(targets)
+        own_error[member, rows] -= 1 / len(targets)
+        back = group_error.T @ self.groups.T
+        member_slopes = np.empty_like(self.members)
+        for rows, own in parts:
+            back[rows] += own_error[:, rows].T @ self.members[:, own].T
+            member_slopes[:, own] = hidden[rows].T @ own_error[:, rows].T
+        back *= 1 - hidden**2
+        bias_slopes = np.eye(GROUP, dtype=np.float32).take(group, axis=1) @ own_error.T
+        places = zip(self.tables, squares[0], _class_sums(windows, back), strict=True)
+        dense = [hidden.T @ group_error.T, group_error.sum(1), member_slopes, bias_slopes]
+        for part, total, slope in (*places, *zip(self.parts()[1:], squares[1:], dense, strict=True)):
+            total += slope * slope
+            size = np.sqrt(total)
+            size += 1e-6
+            slope *= rate
+            slope /= size
+            part -= slope
+
+
+def _class_sums(windows: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each window place and class, the sum of the ``rows`` whose window has that class there."""
+    sums = np.zeros((2 * SIDE, CLASSES + 1, HIDDEN), np.float32)
+    # Complex numbers add two columns at once.
+    pairs, unit = rows.view(np.complex64).ravel(), np.arange(HIDDEN // 2)
+    for own, classes in zip(sums, windows.T.astype(np.int64) * (HIDDEN // 2), strict=True):
+        np.add.at(own.view(np.complex64).ravel(), (classes[:, None] + unit).ravel(), pairs)
+    return sums
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:

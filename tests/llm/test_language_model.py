@@ -8,6 +8,7 @@ from panelforge.llm.language_model import (
     GROUP,
     SIDE,
     WindowNetwork,
+    _class_sums,
     document_scores,
     frequent_words,
     score_classes,
@@ -80,3 +81,14 @@ def test_network_equals_a_plain_statement():
 
     assert np.allclose(document_scores(network, documents), [plain(d) for d in documents], rtol=1e-4)
     assert document_scores(network, []).tolist() == []
+
+
+def test_slopes_are_summed_for_each_class_at_each_place():
+    draw = np.random.default_rng(2)
+    windows = draw.integers(0, CLASSES + 1, (300, 2 * SIDE)).astype(np.int16)
+    windows[:100] = 5
+    rows = draw.normal(size=(300, 32)).astype(np.float32)
+    sums = _class_sums(windows, rows)
+    for place in range(2 * SIDE):
+        for c in (0, 5, *windows[100:110, place], CLASSES):
+            assert np.allclose(sums[place, c], rows[windows[:, place] == c].sum(axis=0), atol=1e-4)
